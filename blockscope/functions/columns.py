@@ -69,10 +69,11 @@ def hex_to_long(c: str | Column) -> Column:
 
     Values that are not hex, or do not fit a signed long, give NULL instead of failing the job
     (``conv`` raises on overflow under ANSI mode, so the width is checked first)."""
-    digits = F.regexp_replace(bare_hex(c), "^0+", "")
+    raw = bare_hex(c)
+    digits = F.regexp_replace(raw, "^0+", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     fits = (F.length(digits) < 16) | ((F.length(digits) == 16) & (F.substring(digits, 1, 1) <= F.lit("7")))
-    return F.when(digits.rlike("^[0-9a-f]+$") & fits, F.conv(digits, 16, 10).cast("long"))
+    return F.when(raw.rlike("^[0-9a-f]+$") & fits, F.conv(digits, 16, 10).cast("long"))
 
 
 def long_to_hex(c: str | Column) -> Column:

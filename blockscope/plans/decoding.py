@@ -137,7 +137,7 @@ def decode_outputs(calls: DataFrame, rcpts: DataFrame) -> DataFrame:
                                              F.col("_d.error").alias("decode_error"))
 
 
-def decode_events(log_rows: DataFrame, registry: DataFrame) -> DataFrame:
+def decode_events(log_rows: DataFrame, registry: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Event name, signature and non-indexed arguments of every receipt log; unknown logs pass through."""
     contracts = maybe_broadcast(_contracts(registry))
     events = maybe_broadcast(
@@ -149,7 +149,7 @@ def decode_events(log_rows: DataFrame, registry: DataFrame) -> DataFrame:
     dec = decode_udf(F.transform(data_types, lambda p: p["input_types"]),
                      F.when(F.col("name").isNotNull(), F.coalesce(F.col("data"), F.lit("0x"))))
     return (joined.withColumn("_d", dec)
-            .select("tx_hash", "log_index", "block_number", "address", "topic0", F.col("name").alias("event"),
+            .select(*keep, "tx_hash", "log_index", "block_number", "address", "topic0", F.col("name").alias("event"),
                     "signature", F.col("_d.values").alias("args"), F.col("_d.error").alias("decode_error"),
                     "contract_name"))
 
@@ -191,7 +191,7 @@ def resolve_block_bound(text_col, latest_col):
             .otherwise(hex_to_long(t)))
 
 
-def filter_logs(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bool = False) -> DataFrame:
+def match_filters(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bool = False) -> DataFrame:
     """Logs each registered filter matches by block range, address list and topic positions.
 
     'latest' is the highest block number among the logs; with ``latest_is_unbounded`` (a live subscription)
@@ -219,8 +219,14 @@ def filter_logs(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bo
     addr_ok = (F.size("_addrs") == 0) | F.array_contains("_addrs", F.col("address"))
     t0_ok = F.col("_t0").isNull() | F.coalesce(F.array_contains("_t0", F.get("topics", 0)), F.lit(False))
     t1_ok = F.col("_t1").isNull() | F.coalesce(F.array_contains("_t1", F.get("topics", 1)), F.lit(False))
-    matched = log_rows.join(f, F.coalesce(in_range & addr_ok & t0_ok & t1_ok, F.lit(False)), "inner")
-    return matched.select("filter_id", "tx_hash", "log_index", "block_number", "address")
+    return log_rows.join(f, F.coalesce(in_range & addr_ok & t0_ok & t1_ok, F.lit(False)), "inner").select(
+        "filter_id", *log_rows.columns)
+
+
+def filter_logs(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bool = False) -> DataFrame:
+    """Per registered filter, the logs it matches (see :func:`match_filters`)."""
+    return match_filters(log_rows, filters, latest_is_unbounded).select(
+        "filter_id", "tx_hash", "log_index", "block_number", "address")
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -174,6 +174,11 @@ def receipts(replies: DataFrame) -> DataFrame:
 def logs(receipt_rows: DataFrame) -> DataFrame:
     """One row per receipt log: (tx_hash, log_index from 0), emitting address, data and lower-case topics."""
     exploded = receipt_rows.select("tx_hash", "block_number", F.posexplode("logs").alias("log_index", "log"))
+    return typed_logs(exploded)
+
+
+def typed_logs(exploded: DataFrame) -> DataFrame:
+    """Typed log rows from (tx_hash, block_number, log_index, log struct) rows."""
     topics = F.transform(F.coalesce(F.col("log.topics"), F.array().cast("array<string>")), lambda t: norm_hex(t))
     return exploded.select(
         "tx_hash", F.col("log_index").cast("int").alias("log_index"), "block_number",
