@@ -68,7 +68,8 @@ def cdf(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ("nod
     bins kept) and cumulative percentage.  Groups without values give no rows.
 
     Plan: one partial aggregate for the bounds, a join of the (one row per group) bounds back to the values,
-    and a partial aggregate of the bin counts; the running sum runs over ``bins`` rows per group.
+    a partial aggregate of the bin counts folded into one ``bins``-entry map per group, and array functions
+    for the bin rows and running sums, so no window or sort runs over the bins.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
@@ -91,23 +92,27 @@ def cdf(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ("nod
         bin_expr = F.lit(1) + F.aggregate(
             F.sequence(F.lit(1), F.lit(bins - 1)), F.lit(0),
             lambda acc, i: acc + F.when(F.col("_lo") + i * F.col("_w") < F.col("_x"), 1).otherwise(0))
-    counts = (values.join(stats.select(*by, "_lo", "_w"), by, "inner")
-              .withColumn("bin", bin_expr)
-              .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
-
-    frame = stats.select(*by, "_lo", "_w", "_lo0", "_total",
-                         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    order = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (frame.join(counts, by + ["bin"], "left")
-              .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-              .withColumn("lower", F.col("_lo") + (F.col("bin") - 1) * F.col("_w"))
-              .withColumn("upper", F.col("_lo") + F.col("bin") * F.col("_w"))
-              .withColumn("cum_pct", F.lit(100.0) * F.sum("count").over(order) / F.col("_total")))
-    origin = stats.select(*by, F.lit(0).alias("bin"), F.lit(0.0).alias("lower"), F.col("_lo0").alias("upper"),
-                          F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("cum_pct"))
+    per_group = (values.join(stats, by, "inner")
+                 .withColumn("bin", bin_expr)
+                 .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("_c"))
+                 .groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("bin", "_c"))).alias("_m")))
+
+    def count_of(i):
+        return F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0).cast("long"))
+
+    b = F.col("bin")
+    running = F.aggregate(F.sequence(F.lit(1), F.greatest(b, F.lit(1))), F.lit(0).cast("long"),
+                          lambda acc, i: acc + count_of(i))
+    rows = (stats.join(per_group, by, "left")
+            .select(*by, "_lo", "_w", "_lo0", "_total", "_m",
+                    F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("bin")))
     cols = by + ["bin", "lower", "upper", "count", "cum_pct"]
-    return (origin.select(*cols).unionByName(filled.select(*cols))
-            .withColumn("bin", F.col("bin").cast("int")))
+    return rows.select(
+        *by, b.cast("int").alias("bin"),
+        F.when(b == 0, F.lit(0.0)).otherwise(F.col("_lo") + (b - 1) * F.col("_w")).alias("lower"),
+        F.when(b == 0, F.col("_lo0")).otherwise(F.col("_lo") + b * F.col("_w")).alias("upper"),
+        F.when(b == 0, F.lit(0).cast("long")).otherwise(count_of(b)).alias("count"),
+        F.when(b == 0, F.lit(0.0)).otherwise(F.lit(100.0) * running / F.col("_total")).alias("cum_pct")).select(*cols)
 
 
 def adaptive_tail_size(n: str | Column) -> Column:
