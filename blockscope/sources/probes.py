@@ -76,9 +76,15 @@ def read_probe_csv(spark: SparkSession, root: str, probes: Iterable[str] | None
     lines = (raw.join(splits.select("_path", "_block", "_offset", "_mid0", "_header"), ["_path", "_block"])
              .withColumn("line_no", F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1)
              .where(F.col("line_no") > 1))
-    names = F.transform(F.split(F.col("_header"), ","), lambda h: F.trim(h))
-    for alias, common in HEADER_ALIASES.items():
-        names = F.transform(names, lambda h, a=alias, c=common: F.when(h == a, F.lit(c)).otherwise(h))
+
+    def common_name(h):
+        h = F.trim(h)
+        expr = h
+        for alias, common in HEADER_ALIASES.items():
+            expr = F.when(h == alias, F.lit(common)).otherwise(expr)
+        return expr
+
+    names = F.transform(F.split(F.col("_header"), ","), common_name)
     values = F.transform(F.split(F.col("_line"), ","), lambda v: F.trim(v))
     bound = lines.withColumn("_m", F.map_from_arrays(names, F.slice(values, 1, F.size(names))))
     parts = F.split(F.col("_path"), "/")
