@@ -83,9 +83,13 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
 
 
 def _results(replies: DataFrame, method: str, schema: T.StructType) -> DataFrame:
-    classified = classify_replies(replies.where(F.col("method") == method))
-    return (classified.where(F.col("kind") == "result")
-            .select("reply_id", "fetched_at", F.from_json("result_json", schema).alias("r")))
+    """Result objects of one method: the envelope's 'result', or the body itself when it is neither an
+    envelope nor an error.  Two JSON parses per reply; bodies that are not result objects parse to NULL
+    fields and are dropped by the callers' key checks."""
+    env = F.from_json("body", ENVELOPE_SCHEMA)
+    r = replies.where(F.col("method") == method).withColumn("_env", env)
+    text = F.when(F.col("_env.error").isNull(), F.coalesce(F.col("_env.result"), F.col("body")))
+    return r.select("reply_id", "fetched_at", F.from_json(text, schema).alias("r"))
 
 
 def block_fetches(replies: DataFrame) -> DataFrame:
