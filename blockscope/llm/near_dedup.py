@@ -8,7 +8,8 @@ estimate lies near or above the threshold are confirmed on the full sets.
 
 No bucket is expanded into all its pairs.  Documents with equal sets first collapse into one representative.  Each
 representative is then compared with the smallest id of its buckets only, and the links found so join it to a group.
-Buckets that still hold several groups are then searched for links between different groups, so none is lost.
+Buckets that still hold several groups are then compared block by block for links between different groups, so none
+is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _OFFSETS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32
 _BAND_FACTORS = mix(np.arange(5001, 5001 + _BANDS * BAND_ROWS, dtype=np.uint64)).reshape(_BANDS, BAND_ROWS, 1)
 #: How far below the threshold an estimate may lie for a candidate to be confirmed: over five standard errors.
 SLACK = 0.22
+#: Documents of one side that a task compares at once.
+BLOCK = 2000
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
 _SIGNATURE = ["s0", "s1", "s2", "s3"]
 
@@ -137,6 +140,76 @@ def _candidates(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     )
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set on the left with each on the right, as products of incidence matrices."""
+    values = [np.concatenate(sets) for sets in (left, right)]
+    owners = [np.repeat(np.arange(len(sets)), [len(one) for one in sets]) for sets in (left, right)]
+    common = np.intersect1d(*values)
+    total = np.zeros((len(left), len(right)), np.float32)
+    for k in range(0, len(common), 4096):
+        part, there = common[k : k + 4096], []
+        for sets, value, owner in zip((left, right), values, owners, strict=True):
+            at = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            hit = part[at] == value
+            matrix = np.zeros((len(sets), len(part)), np.float32)
+            matrix[owner[hit], at[hit]] = 1
+            there.append(matrix)
+        total += there[0] @ there[1].T
+    return total
+
+
+def _compare_blocks(size: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, first, where = np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+        texts = table["text"].take(pa.array(first)).combine_chunks()
+        sets = [values[a:b] for _, values, ends in shingle_sets(texts, size) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        sizes = np.array([len(one) for one in sets])
+        unit, asked, group = (table[name].to_numpy() for name in ("unit", "asked", "group_id"))
+        order = np.argsort(unit, kind="stable")
+        found: dict[tuple[int, int], int] = {}
+        for rows in np.split(order, np.flatnonzero(np.diff(unit[order])) + 1):
+            ask, tell = rows[asked[rows]], rows[~asked[rows]]
+            if not len(ask) or not len(tell):
+                continue
+            a, b = where[ask], where[tell]
+            both = _overlaps([sets[k] for k in a], [sets[k] for k in b])
+            linked = (100 * both >= percent * (sizes[a][:, None] + sizes[b] - both)) & (group[ask][:, None] != group[tell])
+            for one, other in zip(*np.nonzero(linked), strict=True):
+                found[int(ids[a[one]]), int(group[tell[other]])] = int(ids[b[other]])
+        return pa.table({"a": pa.array([k[0] for k in found], pa.int64()), "b": pa.array(list(found.values()), pa.int64())})
+
+    return run
+
+
+def _links_across(members: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents that share a bucket (band, doc_id) but not yet a group, one for each document and group.
+
+    In such a bucket the documents outside its largest group are compared with all others on their full sets.  Both
+    sides are dealt out in blocks of about BLOCK documents, and a task gets a pair of blocks; pairs of documents are
+    never rows.
+    """
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("group_id")
+    )
+    mixed = (
+        placed.groupBy("band", "group_id").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max_by("group_id", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+        .where("n > most")
+        .select("band", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asking"), F.ceil(F.col("n") / BLOCK).alias("telling"))
+    )
+    placed = stored(placed.join(mixed, "band"), "mixed-bands")
+
+    def dealt(rows: DataFrame, asked: bool, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own)
+        pairs = rows.select("band", "doc_id", "group_id", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+        return pairs.select("doc_id", "group_id", F.lit(asked).alias("asked"), F.xxhash64("band", "asking", "telling").alias("unit"))
+
+    rows = dealt(placed.where("group_id <> main"), True, "asking", "telling").unionByName(dealt(placed, False, "telling", "asking"))
+    task = F.pmod("unit", F.lit(placed.count() // BLOCK + 1))
+    compared = rows.join(texts, "doc_id").groupBy(task).applyInArrow(_compare_blocks(size, percent), "a long, b long")
+    return stored(compared, "bridges")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text) with the group of near-duplicates that it belongs to.
 
@@ -161,18 +234,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = _linked(best, texts, shingle_words, percent)
     groups = stored(connected_components(links), "near-groups")
 
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("group_id")
-    )
-    sizes = placed.groupBy("band", "group_id").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(F.max_by("group_id", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    placed = stored(placed.join(mixed, "band").select("band", "doc_id", "group_id", "main"), "mixed-bands")
-    inner = placed.select("band", F.col("doc_id").alias("b"), F.col("group_id").alias("other"))
-    across = (
-        placed.where("group_id <> main").join(inner, "band").where("group_id <> other")
-        .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-    )
-    more = _linked(_candidates(across, distinct, percent), texts, shingle_words, percent)
+    more = _links_across(members, groups, texts, shingle_words, percent)
     bridges = (
         more.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
         .join(groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
