@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 #: Chunks remembered by one Python worker; beyond it the memory starts anew.
 REMEMBERED = 800_000
 _ODD_SPACE = re.compile(r"[ \n]\s|\s[ \n]\Z|[\x00\x1c-\x1f]")
-_CUT = re.compile(r"(?<=[^\s])(?=\s[^\s])")
+_CUT = re.compile(r"(?<=[^\s])(?=[ \n][^\s])")
 _KEPT: dict[int, Remembered] = {}
 
 
@@ -28,9 +28,8 @@ def spaced_chunks(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
-def plain_chunks(text: str) -> list[str]:
-    """Cut at white space and drop it, for tokenizers that do so themselves."""
-    return text.split(" ") if _ODD_SPACE.search(text) else text.split()
+class OddSpaceError(Exception):
+    """A chunk that starts with white space and has no word after it."""
 
 
 class Remembered(dict):
@@ -46,21 +45,43 @@ class Remembered(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
         self.model, self.keep_space = self.tokenizer.model, keep_space
+        self.line_feed = self.encoded("\n")
+
+    def encoded(self, chunk: str) -> bytes:
+        """Ids of a chunk by the library's whole chain."""
+        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_text(self, text: str) -> bytes:
+        """Ids of a text.  White space that is part of tokens stays with the word that follows; if it is not a single
+        space or line feed somewhere, the text is cut by a slower pattern that leaves such places alone."""
+        if not self.keep_space:
+            return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if "\0" not in text:
+            try:
+                return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")))
+            except OddSpaceError:
+                pass
+        return b"".join(self.encoded(c) if c[:1].isspace() and not c[1:2].strip() else self[c] for c in _CUT.split(text))
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        word = chunk[1:] if self.keep_space and chunk[:1] == " " else chunk
-        if word.isalpha() and word.isascii():
-            ids = [token.id for token in self.model.tokenize("\u0120" + word if word is not chunk else word if self.keep_space else word.lower())]
-        elif word[:-1].isalpha() and word[-1] in ".,:;?!":
+        if self.keep_space and chunk[:1] in (" ", "\n") and not chunk[1:2].strip():
+            raise OddSpaceError
+        word = chunk if self.keep_space else chunk.lower()
+        letters = word[1:] if self.keep_space and word[:1] == " " else word
+        if letters.isalpha() and letters.isascii():
+            ids = [token.id for token in self.model.tokenize("\u0120" + letters if letters is not word else word)]
+        elif letters[:-1].isalpha() and letters[-1] in ".,:;?!":
             value = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
             return value
         elif self.keep_space and chunk[:1] == "\n" and chunk[1:].isalpha():
-            value = self[chunk] = self["\n"] + self[chunk[1:]]
+            value = self[chunk] = self.line_feed + self[chunk[1:]]
             return value
         else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            value = self[chunk] = self.encoded(chunk)
+            return value
         value = self[chunk] = struct.pack(f"<{len(ids)}I", *ids)
         return value
 
@@ -72,7 +93,5 @@ def ids_of_texts(texts: Iterable[str | None], vocabulary: bytes, keep_space: boo
     if key not in _KEPT:
         _KEPT.clear()
         _KEPT[key] = Remembered(vocabulary, keep_space)
-    ids_of = _KEPT[key].__getitem__
-    cut = spaced_chunks if keep_space else plain_chunks
     for text in texts:
-        yield b"".join(map(ids_of, cut(text))) if text else b""
+        yield _KEPT[key].of_text(text) if text else b""
