@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blockscope.llm.common import bucket_count, stored
 
-BLOCK, LEAF, CHILDREN = 4096, 64, 16
+BLOCK, LEAF, CHILDREN = 4096, 256, 16
 LOWEST = np.iinfo(np.int64).min
 _BLOCKS = "size int, number long, tree binary"
 _SCORES = "query_id long, vec_id long, score long"
@@ -71,7 +71,9 @@ class Search:
     def add(self, other: CoverTree) -> None:
         """Search a candidate tree, nodes with the best bounds first."""
         mine, largest = self.queries, float(np.abs(self.queries.vectors).max(initial=0)) * float(np.abs(other.vectors).max(initial=0))
-        self.kind = float if largest * mine.vectors.shape[1] < 2**52 else np.int64
+        size = largest * mine.vectors.shape[1]
+        kind = np.float32 if size < 2**23 else np.float64 if size < 2**52 else np.int64  # exact for whole numbers
+        asked, offered = mine.vectors.astype(kind), other.vectors.astype(kind)
         pairs = [(np.inf, 0, 0)]
         while pairs:
             bound, q, c = pairs.pop()
@@ -80,7 +82,9 @@ class Search:
                 continue
             from_, to, middle, reach, below = other.nodes[c]
             if not children and not below:
-                self._compare(other, start, end, from_, to)
+                scores = asked[start:end] @ offered[from_:to].T
+                row, column = np.nonzero(scores >= self.scores[start:end, -1:].astype(kind))
+                self._keep(start + row, other.keys[from_ + column], scores[row, column].astype(np.int64))
                 continue
             split_query = bool(children) and (not below or radius > reach)
             options = [(child, c) for child in children] if split_query else [(q, child) for child in below]
@@ -91,16 +95,18 @@ class Search:
                 bounds.append((float(x[2] @ y[2] + size) * (1 + 1e-12) + 1, a, b))
             pairs += sorted(bounds)
 
-    def _compare(self, other: CoverTree, start: int, end: int, from_: int, to: int) -> None:
-        scores = (self.queries.vectors[start:end].astype(self.kind) @ other.vectors[from_:to].astype(self.kind).T).astype(np.int64)
-        keys = np.broadcast_to(other.keys[from_:to], scores.shape)
-        scores[keys == self.queries.keys[start:end, None]] = LOWEST
-        better = np.flatnonzero(scores.max(axis=1) >= self.scores[start:end, -1])
-        rows = start + better
-        scores = np.hstack([self.scores[rows], scores[better]])
-        keys = np.hstack([self.found[rows], keys[better]])
-        best = np.lexsort((keys, ~scores), axis=-1)[:, : self.k]
-        self.scores[rows], self.found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(keys, best, 1)
+    def _keep(self, row: np.ndarray, keys: np.ndarray, scores: np.ndarray) -> None:
+        """Merge scored candidates into the best ones of their queries."""
+        other = keys != self.queries.keys[row]
+        row, keys, scores = row[other], keys[other], scores[other]
+        touched = np.unique(row)
+        row = np.concatenate([row, np.repeat(touched, self.k)])
+        keys = np.concatenate([keys, self.found[touched].ravel()])
+        scores = np.concatenate([scores, self.scores[touched].ravel()])
+        order = np.lexsort((keys, ~scores, row))
+        first = np.searchsorted(row[order], touched)
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[touched], self.found[touched] = scores[best], keys[best]
 
     def result(self) -> pa.RecordBatch:
         row, column = np.nonzero(self.scores > LOWEST)
@@ -155,10 +161,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Vectors of other lengths than the query's are not compared with it.  Blocks of candidates are dealt to tasks at
     random, and each task goes through its blocks with one block of queries at a time.
     """
-    tasks = bucket_count(vectors, 1 << 20)
-    spread = F.array(*map(F.lit, range(tasks))) if tasks <= 64 else F.sequence(F.lit(0), F.lit(tasks - 1))
     candidates = stored(vectors.mapInArrow(_trees, _BLOCKS), "candidate-trees")
-    asked = stored(queries.repartition(bucket_count(queries), "vec_id").mapInArrow(_trees, _BLOCKS), "query-trees")
+    asked = stored(queries.mapInArrow(_trees, _BLOCKS), "query-trees")
+    tasks = bucket_count(candidates, 1 << 20)
+    spread = F.array(*map(F.lit, range(tasks))) if tasks <= 64 else F.sequence(F.lit(0), F.lit(tasks - 1))
     dealt = candidates.select("size", F.pmod(F.xxhash64("number"), F.lit(tasks)).cast("int").alias("task"), F.col("tree").alias("candidates"))
     pairs = asked.select("size", "number", F.explode(spread).alias("task"), F.col("tree").alias("queries")).join(dealt, ["size", "task"])
     found = pairs.select("number", "queries", "candidates").sortWithinPartitions("number").mapInArrow(_search(k), _SCORES)
