@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockscope.functions.status_codes import v2_status_name
+from blockscope.session import scratch_path
 from blockscope.sources import client_logs as cl
 from blockscope.sources import ledger
+from blockscope.sources.snapshots import add_run, read_runs, unseen
 from blockscope.sources.tables import read_table
 
 
-def ingest_client_logs(lines: DataFrame) -> DataFrame:
-    return cl.parse_client_lines(lines)
+#: Tables that client lines are stored in, with the kinds of line each holds.
+LINE_TABLES = {"timing": ["timing"], "frames": ["send", "receive"], "other_lines": ["note", "other"]}
+
+
+def ingest_client_logs(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Add the parsed lines not stored before to the timing, frame and other-line tables; return all stored lines.
+
+    A line is known by host, file name and line number, so reading a file again, or after a stop, stores it once."""
+    parsed = cl.parse_client_lines(lines)
+    tables = []
+    for name, kinds in LINE_TABLES.items():
+        root = os.path.join(store, name)
+        rows = parsed.where(F.col("kind").isin(kinds))
+        add_run(spark, root, unseen(rows, read_runs(spark, root), ["host", "file_name", "line_no"]))
+        tables.append(read_runs(spark, root).select(*parsed.columns))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def rpc_latency(lines: DataFrame) -> DataFrame:
@@ -104,7 +124,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "client_text_lines")
 
 
-def ingest_client_logs_job(spark, folder): return ingest_client_logs(_lines(spark, folder))
+def ingest_client_logs_job(spark, folder, store: str | None = None):
+    return ingest_client_logs(spark, _lines(spark, folder), store or scratch_path(spark, "client_logs", uuid.uuid4().hex))
+
+
 def rpc_latency_job(spark, folder): return rpc_latency(_lines(spark, folder))
 def request_response_pairs_job(spark, folder): return request_response_pairs(_lines(spark, folder))
 def latest_deployments_job(spark, folder): return latest_deployments(_lines(spark, folder))

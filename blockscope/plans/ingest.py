@@ -14,7 +14,7 @@ from blockscope.plans.keyed_tables import merge_kv_writes, read_kv_store
 from blockscope.session import scratch_path
 from blockscope.sources import ledger
 from blockscope.sources.probes import probe_value_audit, typed_probe_rows
-from blockscope.sources.snapshots import commit_version, read_current
+from blockscope.sources.snapshots import add_run, read_runs, unseen
 from blockscope.sources.tables import read_table, write_table
 
 
@@ -53,67 +53,65 @@ def node_performance_report(tx_probes: DataFrame, block_probes: DataFrame, out_d
 
 
 # ---------------------------------------------------------------------------------------------------------
-# Ledger replies merged batch by batch
+# Ledger replies merged run by run
 # ---------------------------------------------------------------------------------------------------------
 
+#: Key column of each table that replies are merged into.
+LEDGER_KEYS = {"receipts": "tx_hash", "blocks": "hash", "transactions": "tx_hash"}
+
+
 def _latest_fetch(df: DataFrame, key: str) -> DataFrame:
+    """One row per key: the latest fetch wins, then the largest reply id."""
     cols = [c for c in df.columns if c != key]
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "reply_id")).alias("_v"))
-            .select(key, "_v.*"))
-
-
-def merge_reply_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: str) -> bool:
-    """Upsert one batch of replies into the stored receipts, blocks and transactions (by hash; the latest
-    fetch wins, then the largest reply id).  Returns False when the batch was applied before."""
-    log_root = os.path.join(store, "applied")
-    applied = read_current(spark, log_root)
-    if applied is not None and applied.where(F.col("batch_id") == batch_id).limit(1).count():
-        return False
-    rc = ledger.receipt_fetches(batch).select("tx_hash", "block_number", "status", "reply_id", "fetched_at")
-    blk = ledger.block_fetches(batch).select("hash", "number", "timestamp_ms", "tx_count", "reply_id", "fetched_at")
-    occ = ledger.transaction_occurrences(ledger.block_fetches(batch)).select(
-        "tx_hash", "block_number", "tx_index", "from_address", "to_address", "reply_id",
-        F.lit(None).cast("timestamp").alias("fetched_at"))
-    for name, new, key in (("receipts", rc, "tx_hash"), ("blocks", blk, "hash"), ("transactions", occ, "tx_hash")):
-        root = os.path.join(store, name)
-        old = read_current(spark, root)
-        merged = new if old is None else old.unionByName(new)
-        commit_version(spark, root, _latest_fetch(merged, key))
-    entry = spark.createDataFrame([(batch_id,)], "batch_id string")
-    commit_version(spark, log_root, entry if applied is None else applied.unionByName(entry))
-    return True
-
-
-def ledger_incremental_merge(spark: SparkSession, replies: DataFrame, store: str,
-                             batch_length: str = "1 hour") -> DataFrame:
-    """Split replies into fetch-time batches and merge them in order; batches already applied are skipped.
-
-    Only the batch keys (one per ``batch_length`` of fetch time) come to the driver."""
-    keyed = replies.withColumn("_batch", F.window("fetched_at", batch_length).start.cast("string"))
-    batch_ids = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
-    for b in batch_ids:
-        merge_reply_batch(spark, keyed.where(F.col("_batch") == b).drop("_batch"), store, b)
-    return read_current(spark, os.path.join(store, "receipts")).select(
-        "tx_hash", "block_number", "status", "reply_id", "fetched_at")
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "reply_id")).alias("_v")).select(key, "_v.*"))
+
+
+def read_ledger_store(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Current rows of a stored ledger table ('receipts', 'blocks' or 'transactions')."""
+    return _latest_fetch(read_runs(spark, os.path.join(store, name)).drop("run"), LEDGER_KEYS[name])
+
+
+def ledger_incremental_merge(spark: SparkSession, replies: DataFrame, store: str) -> DataFrame:
+    """Upsert the replies not merged before into the stored receipts, blocks and transactions; return the receipts.
+
+    ``<store>/applied`` records every merged reply by id and fetch time, however late it arrived.  It is written
+    last: a run stopped earlier is repeated by the next one, which changes nothing, as the latest fetch of a hash
+    wins in any order.  Each run writes only the winners among its own replies; readers pick the latest of them."""
+    applied = os.path.join(store, "applied")
+    reply_key = ["reply_id", "fetched_at"]
+    done = read_runs(spark, applied)
+    new = unseen(replies, done, reply_key)
+    if done is None or not new.isEmpty():
+        block_rows = ledger.block_fetches(new)
+        tables = {
+            "receipts": ledger.receipt_fetches(new).select("tx_hash", "block_number", "status", *reply_key),
+            "blocks": block_rows.select("hash", "number", "timestamp_ms", "tx_count", *reply_key),
+            "transactions": ledger.transaction_occurrences(block_rows).select(
+                "tx_hash", "block_number", "tx_index", "from_address", "to_address", *reply_key),
+        }
+        for name, rows in tables.items():
+            add_run(spark, os.path.join(store, name), _latest_fetch(rows, LEDGER_KEYS[name]))
+        add_run(spark, applied, new.select(*reply_key))
+    return read_ledger_store(spark, store, "receipts").select("tx_hash", "block_number", "status", *reply_key)
 
 
 # ---------------------------------------------------------------------------------------------------------
-# Key-value writes merged batch by batch
+# Key-value writes merged run by run
 # ---------------------------------------------------------------------------------------------------------
 
-def keyed_table_merge(spark: SparkSession, writes: DataFrame, store: str, blocks_per_batch: int = 50) -> DataFrame:
-    """Apply writes in block-range batches (in block order) to the stored table and record each run's
-    inserted and updated key counts in ``<store>/runs``."""
-    keyed = writes.withColumn("_batch", F.floor(F.col("block_number") / blocks_per_batch))
-    runs = []
-    for (b,) in sorted(keyed.select("_batch").distinct().collect()):
-        counts = merge_kv_writes(spark, keyed.where(F.col("_batch") == b).drop("_batch"), os.path.join(store, "kv"))
-        runs.append((int(b), counts["inserted"], counts["updated"]))
-    if runs:
-        write_table(spark.createDataFrame(runs, "batch long, inserted long, updated long"),
-                    os.path.join(store, "runs"), mode="append")
-    return read_kv_store(spark, os.path.join(store, "kv")).select("table_name", "key", "value", "block_number",
-                                                                    "tx_index")
+def keyed_table_merge(spark: SparkSession, writes: DataFrame, store: str) -> DataFrame:
+    """Apply writes to the stored table in one upsert and return its current rows; the last write in chain order
+    wins, so writes may come in any split and more than once.  :func:`merge_report` counts the keys each run
+    changed."""
+    merge_kv_writes(spark, writes, store)
+    return read_kv_store(spark, store)
+
+
+def merge_report(spark: SparkSession, store: str) -> DataFrame:
+    """Keys inserted and updated by each run that changed the stored table."""
+    return read_runs(spark, store).groupBy("run").agg(F.count_if("is_new").alias("inserted"),
+                                                      F.count_if(~F.col("is_new")).alias("updated"))
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.sources.snapshots import commit_version, read_current
+from blockscope.sources.snapshots import add_run, read_runs
 from blockscope.sources.tables import read_table
 
 KEY_FIELD = "name"
@@ -162,13 +162,16 @@ def removed_count(before: DataFrame, after: DataFrame) -> int:
 # Key-value tables
 # ---------------------------------------------------------------------------------------------------------
 
+def _write_order() -> F.Column:
+    return F.struct("block_number", "tx_index", F.col("value").cast("binary"))
+
+
 def kv_latest(writes: DataFrame) -> DataFrame:
     """Value of each (table, key) after all set operations: last in (block_number, tx_index) order, equal
     positions resolved by the greatest value in byte order.  A partial aggregate, so one hot key costs one
     candidate per task before the shuffle."""
-    order = F.struct("block_number", "tx_index", F.col("value").cast("binary"))
     return (writes.groupBy("table_name", "key")
-            .agg(F.max_by(F.struct("value", "block_number", "tx_index"), order).alias("_w"),
+            .agg(F.max_by(F.struct("value", "block_number", "tx_index"), _write_order()).alias("_w"),
                  F.count(F.lit(1)).alias("writes"))
             .select("table_name", "key", "_w.value", "_w.block_number", "_w.tx_index", "writes"))
 
@@ -180,27 +183,27 @@ def kv_get(latest: DataFrame, lookups: DataFrame) -> DataFrame:
             .select("table_name", "key", F.coalesce("_f", F.lit(False)).alias("found"), "value"))
 
 
-def merge_kv_writes(spark: SparkSession, batch: DataFrame, store: str) -> dict[str, int]:
-    """Upsert one batch of writes into the stored table (last write wins) and report inserted and updated
-    keys.  The stored table keeps each key's deciding (block_number, tx_index, value), so merging is the same
-    max over stored rows plus the batch: any split into batches, or a batch applied twice, gives the same
-    table."""
-    old = read_current(spark, store)
-    incoming = kv_latest(batch).drop("writes")
-    merged = incoming if old is None else kv_latest(old.unionByName(incoming)).drop("writes")
-    new = commit_version(spark, store, merged)
+def merge_kv_writes(spark: SparkSession, writes: DataFrame, store: str) -> int:
+    """Upsert writes into the stored table (last write wins) and return the number of the run.
+
+    Each run stores only the keys it changed, with their deciding (block_number, tx_index) and whether the key is
+    new.  Any split into batches, or a batch applied twice, gives the same table."""
+    changed = kv_latest(writes).drop("writes")
+    old = read_kv_store(spark, store)
     if old is None:
-        return {"inserted": new.count(), "updated": 0}
-    j = new.alias("n").join(old.alias("o"), ["table_name", "key"], "left")
-    changed = ((F.col("n.block_number") != F.col("o.block_number")) | (F.col("n.tx_index") != F.col("o.tx_index"))
-               | (F.col("n.value") != F.col("o.value")))
-    counts = j.agg(F.count_if(F.col("o.block_number").isNull()).alias("inserted"),
-                   F.count_if(F.col("o.block_number").isNotNull() & changed).alias("updated")).first()
-    return {"inserted": int(counts["inserted"]), "updated": int(counts["updated"])}
+        changed = changed.withColumn("is_new", F.lit(True))
+    else:
+        before = old.select("table_name", "key", _write_order().alias("_before"))
+        changed = (changed.join(before, ["table_name", "key"], "left")
+                   .withColumn("is_new", F.col("_before").isNull())
+                   .where(F.col("is_new") | (_write_order() > F.col("_before"))).drop("_before"))
+    return add_run(spark, store, changed)
 
 
-def read_kv_store(spark: SparkSession, store: str) -> DataFrame:
-    return read_current(spark, store)
+def read_kv_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """Current rows of the stored table; None before the first run."""
+    runs = read_runs(spark, store)
+    return None if runs is None else kv_latest(runs).drop("writes")
 
 
 def _entries(spark, folder): return read_table(spark, folder, "kv_entries")

@@ -9,12 +9,14 @@ new changes is the same fold over stored state plus the new rows, and applying a
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockscope.sources.snapshots import commit_version, read_current
-from blockscope.sources.tables import read_table, write_table
+from blockscope.session import scratch_path
+from blockscope.sources.snapshots import add_run, read_runs
+from blockscope.sources.tables import read_table
 
 CHAIN_ORDER = ("block_number", "tx_index", "change_id")
 
@@ -91,18 +93,22 @@ def chain_state(changes: DataFrame) -> DataFrame:
     return perm.unionByName(mem).unionByName(cfg).unionByName(names)
 
 
-def refresh_chain_state(spark: SparkSession, new_changes: DataFrame, store: str) -> DataFrame:
-    """Merge new changes into the stored change log and rewrite one table per state kind.
+#: State tables that a refresh writes, each a function of the change log.
+STATE_TABLES = {"permission": current_permissions, "membership": current_membership, "config": current_config,
+                "name": name_registry}
 
-    The log is keyed by change_id, so a rerun after a stop (or a batch applied twice) adds nothing; the state
-    tables are a pure function of the log, so they come out the same."""
+
+def refresh_chain_state(spark: SparkSession, changes: DataFrame, store: str) -> DataFrame:
+    """Add the changes not stored before to the change log, write one table per state kind and return all state.
+
+    A change counts as stored when an equal row is, so a batch applied twice adds nothing.  The state tables follow
+    from the log alone: a run stopped before writing them is made good by the next."""
     log_root = os.path.join(store, "changes")
-    stored = read_current(spark, log_root)
-    merged = new_changes if stored is None else stored.unionByName(new_changes, allowMissingColumns=True)
-    log = commit_version(spark, log_root, merged.dropDuplicates(["change_id"]))
-    for kind, df in (("permission", current_permissions(log)), ("membership", current_membership(log)),
-                     ("config", current_config(log)), ("name", name_registry(log))):
-        write_table(df, os.path.join(store, "state", kind))
+    stored = read_runs(spark, log_root)
+    add_run(spark, log_root, changes.distinct() if stored is None else changes.subtract(stored.select(*changes.columns)))
+    log = read_runs(spark, log_root).drop("run")
+    for kind, state in STATE_TABLES.items():
+        add_run(spark, os.path.join(store, "state", kind), state(log))
     return chain_state(log)
 
 
@@ -111,4 +117,8 @@ def name_registry_job(spark, folder): return name_registry(_changes(spark, folde
 def current_permissions_job(spark, folder): return current_permissions(_changes(spark, folder))
 def current_membership_job(spark, folder): return current_membership(_changes(spark, folder))
 def current_config_job(spark, folder): return current_config(_changes(spark, folder))
-def chain_state_refresh_job(spark, folder): return chain_state(_changes(spark, folder))
+
+
+def chain_state_refresh_job(spark, folder, store: str | None = None):
+    return refresh_chain_state(spark, _changes(spark, folder),
+                               store or scratch_path(spark, "chain_state", uuid.uuid4().hex))

@@ -134,13 +134,13 @@ def _typed_transaction(tx: str = "tx") -> list:
 
 def transaction_occurrences(block_rows: DataFrame) -> DataFrame:
     """Every transaction object inside the given block rows (repeats kept), typed, with the block time."""
-    exploded = block_rows.select("reply_id", "timestamp_ms", F.explode("transactions").alias("tx"))
-    return exploded.select("reply_id", "timestamp_ms", *_typed_transaction("tx"), F.col("tx").alias("_raw"))
+    exploded = block_rows.select("reply_id", "fetched_at", "timestamp_ms", F.explode("transactions").alias("tx"))
+    return exploded.select("reply_id", "fetched_at", "timestamp_ms", *_typed_transaction("tx"), F.col("tx").alias("_raw"))
 
 
 def transactions(replies: DataFrame) -> DataFrame:
     """Distinct transactions of successful block replies, one per hash ignoring case."""
-    occ = transaction_occurrences(block_fetches(replies)).drop("_raw").where(F.col("tx_hash").isNotNull())
+    occ = transaction_occurrences(block_fetches(replies)).drop("_raw", "fetched_at").where(F.col("tx_hash").isNotNull())
     cols = [c for c in occ.columns if c != "tx_hash"]
     return (occ.groupBy("tx_hash").agg(F.max_by(F.struct(*cols), "reply_id").alias("_t"))
             .select("tx_hash", "_t.*").drop("reply_id"))

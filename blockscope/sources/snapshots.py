@@ -1,43 +1,38 @@
-"""Versioned table folders for jobs that merge batches into stored state.
+"""Table folders that jobs add to run by run.
 
-Each run writes a complete new version ``<root>/v<N>`` and then rewrites the small ``<root>/_CURRENT``
-pointer.  Readers follow the pointer, so a run stopped half-way leaves the previous version in place and the
-rerun simply writes the next one.
+Each run writes its rows as one folder ``<root>/run=<N>``, which counts once Spark has marked it complete.  A run
+stopped half-way therefore leaves the table as it was, and the next run takes the next number.  Nothing is ever
+rewritten or deleted, so a run costs as much as the rows it brings.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from blockscope.sources.tables import write_table
-
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    pointer = os.path.join(root, "_CURRENT")
-    try:
-        rows = spark.read.text(pointer).collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+def run_numbers(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the runs below ``root`` in order; an absent folder has none, a storage error fails the job."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/run=*" + ("/_SUCCESS" if complete else ""))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return sorted(int(f.getName().removeprefix("run=")) for f in folders)
 
 
-def next_version_path(spark: SparkSession, root: str) -> str:
-    cur = current_version(spark, root)
-    n = 0 if cur is None else int(cur.rstrip("/").rsplit("v", 1)[-1]) + 1
-    return os.path.join(root, f"v{n}")
+def read_runs(spark: SparkSession, root: str, last_only: bool = False) -> DataFrame | None:
+    """Rows of all complete runs (or of the last) with their ``run`` number; None before the first."""
+    runs = run_numbers(spark, root)
+    if not runs:
+        return None
+    return spark.read.option("basePath", root).parquet(*[f"{root}/run={n}" for n in (runs[-1:] if last_only else runs)])
 
 
-def commit_version(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the next version, point ``_CURRENT`` at it, and return the written table."""
-    path = next_version_path(spark, root)
-    write_table(df, path)
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(root, "_CURRENT"))
-    return spark.read.parquet(path)
+def add_run(spark: SparkSession, root: str, rows: DataFrame) -> int:
+    """Write ``rows`` as the next run and return its number."""
+    number = max(run_numbers(spark, root, complete=False), default=-1) + 1
+    rows.write.mode("error").parquet(f"{root}/run={number}")
+    return number
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    cur = current_version(spark, root)
-    return None if cur is None else spark.read.parquet(cur)
+def unseen(rows: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows whose keys no stored row has; a row with a NULL key always counts as unseen."""
+    return rows if stored is None else rows.join(stored.select(*keys).distinct(), keys, "left_anti")

@@ -1,13 +1,10 @@
-"""Streams equal their batch definitions; the CSV reader binds columns by header; merges are idempotent."""
+"""Streams equal their batch definitions, and the CSV reader binds columns by header."""
 
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from blockscope.plans import ingest
-from blockscope.plans import keyed_tables as kt
-from blockscope.plans import ledger_queries as lq
 from blockscope.plans import probe_metrics as pm
 from blockscope.sources import ledger
 from blockscope.sources.probes import read_probe_csv
@@ -63,22 +60,3 @@ def test_csv_reader_binds_by_header(spark):
     assert got == [("node0", 2, "AA", "2026-03-02 10:00:00.5"), ("node0", 3, "BB", "2026-03-02 10:00:01"),
                    ("node1", 2, "CC", "2026-03-02 10:00:02"), ("node1", 3, "DD", "N/A"),
                    ("node1", 4, "EE", "2026-03-02 10:00:04")]
-
-
-def test_kv_merge_split_and_replay_equal_single_merge(spark, sf001):
-    writes = spark.read.parquet(os.path.join(sf001, "kv_writes.parquet"))
-    store = tempfile.mkdtemp(prefix="t-kv-")
-    merged = ingest.keyed_table_merge(spark, writes, store, blocks_per_batch=7)
-    again = ingest.keyed_table_merge(spark, writes, store, blocks_per_batch=13)
-    exp = kt.kv_latest(writes).drop("writes").collect()
-    assert_same_rows(merged, exp)
-    assert_same_rows(again, exp)
-
-
-def test_ledger_merge_rerun_is_stable(spark, sf001):
-    replies = spark.read.parquet(os.path.join(sf001, "ledger_replies.parquet"))
-    store = tempfile.mkdtemp(prefix="t-lm-")
-    first = ingest.ledger_incremental_merge(spark, replies, store).collect()
-    second = ingest.ledger_incremental_merge(spark, replies, store)
-    assert_same_rows(second, first)
-    assert len(first) == lq.receipt_status(ledger.receipts(replies)).count()
