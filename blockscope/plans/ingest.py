@@ -13,11 +13,15 @@ from blockscope.plans import probe_metrics as pm
 from blockscope.plans.keyed_tables import merge_kv_writes, read_kv_store
 from blockscope.session import scratch_path
 from blockscope.sources import ledger
-from blockscope.sources.probes import probe_value_audit, typed_probe_rows
+from blockscope.sources.probes import PARSED_COLUMNS, probe_value_audit, typed_probe_rows
 from blockscope.sources.snapshots import add_run, read_runs, unseen
 from blockscope.sources.tables import read_table, write_table
 
 
+#: Lines of one probe file that are written together.
+ROWS_PER_FILE = 2_000_000
+
+
 def all_probe_rows(tx_probes: DataFrame, block_probes: DataFrame) -> DataFrame:
     return tx_probes.unionByName(block_probes, allowMissingColumns=True)
 
@@ -26,12 +30,15 @@ def ingest_probe_logs(probe_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write typed probe rows partitioned by node and probe, plus per-probe counts of bad values.
 
     Writing replaces only the (node, probe) partitions present in the input, so a rerun after a stop rewrites
-    the same partitions instead of appending duplicates."""
+    the same partitions instead of appending duplicates, and other nodes' tables stay.  A partition is written in
+    files of up to ``ROWS_PER_FILE`` consecutive lines, so one busy node is no single task's work."""
     typed = typed_probe_rows(probe_rows)
-    write_table(typed, os.path.join(out_dir, "probes"), partition_by=["node", "probe"])
-    bad = (typed.select("node", "probe", F.explode("bad_fields").alias("column_name"))
-           .groupBy("node", "probe", "column_name").agg(F.count(F.lit(1)).alias("bad")))
-    write_table(bad, os.path.join(out_dir, "bad_values"))
+    spread = typed.repartition("node", "probe", F.floor(F.col("seq") / ROWS_PER_FILE))
+    write_table(spread, os.path.join(out_dir, "probes"), partition_by=["node", "probe"])
+    counts = typed.groupBy("node", "probe").agg(
+        *[F.count_if(F.array_contains("bad_fields", c)).alias(c) for c in PARSED_COLUMNS])
+    write_table(counts.unpivot(["node", "probe"], PARSED_COLUMNS, "column_name", "bad"),
+                os.path.join(out_dir, "bad_values"), partition_by=["node", "probe"])
     stored = probe_rows.sparkSession.read.parquet(os.path.join(out_dir, "probes"))
     return stored.select(*typed.columns)
 

@@ -176,23 +176,23 @@ def _rule_flags(obj: str, raw: str) -> list[tuple[str, Column]]:
                 ("required_fields", F.greatest(*required))]
     return [("hash_64", bad_hash("transactionHash") | bad_hash("blockHash")),
             ("address_40", bad_addr("from") | bad_addr("to", optional=True) | bad_addr("contractAddress")),
-            ("height_range", height_bad)]
+            ("height_range", height_bad),
+            ("required_fields", F.lit(False))]  # no field is required of a receipt
 
 
 def identifier_audit(replies: DataFrame) -> DataFrame:
-    """Objects checked and objects breaking each identifier rule, for transactions inside block replies and
-    for receipts (every occurrence counted).  Rules become rows with one ``stack`` per object, then a single
-    partial aggregate."""
+    """Objects checked and objects breaking each identifier rule, for transactions inside block replies and for
+    receipts.  Every occurrence counts, objects without a hash too.  One aggregate per object kind counts all rules;
+    its single row becomes one row per rule."""
+    objects = {"transaction": ledger.transaction_occurrences(ledger.block_fetches(replies, need_hash=False)),
+               "receipt": ledger.receipt_fetches(replies, need_hash=False)}
     parts = []
-    for obj, df in (("transaction", ledger.transaction_occurrences(ledger.block_fetches(replies))),
-                    ("receipt", ledger.receipt_fetches(replies))):
-        flags = _rule_flags(obj, "_raw")
-        stacked = df.select(F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), b.alias("bad"))
-                                                for r, b in flags])).alias("f"))
-        parts.append(stacked.select(F.lit(obj).alias("object"), "f.rule", "f.bad"))
-    rows = parts[0].unionByName(parts[1])
-    return rows.groupBy("object", "rule").agg(F.count(F.lit(1)).alias("checked"),
-                                              F.count_if(F.col("bad")).alias("bad"))
+    for kind, rows in objects.items():
+        flags = _rule_flags(kind, "_raw")
+        counts = rows.agg(F.count(F.lit(1)).alias("checked"), *[F.count_if(bad).alias(rule) for rule, bad in flags])
+        rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("bad")) for rule, _ in flags])
+        parts.append(counts.select(F.lit(kind).alias("object"), "checked", F.explode(rules).alias("r")))
+    return parts[0].unionByName(parts[1]).select("object", "r.rule", "checked", "r.bad")
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -229,13 +229,14 @@ def sender_activity(txs: DataFrame, rcpts: DataFrame) -> DataFrame:
 
 
 def distinct_senders_approx(replies: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct senders per day (HyperLogLog++ sketches merged after the shuffle) with the
-    exact distinct transaction count."""
+    """Approximate distinct senders per day with the exact number of distinct transactions.
+
+    Repeated fetches are removed first, so each task holds one sketch a day, not one for each transaction."""
     occ = ledger.transaction_occurrences(ledger.block_fetches(replies))
     day = F.to_date(F.timestamp_millis("timestamp_ms"))
-    return (occ.where(F.col("timestamp_ms").isNotNull()).groupBy(day.alias("day"))
-            .agg(F.approx_count_distinct("from_address", rsd).alias("senders"),
-                 F.count_distinct("tx_hash").alias("txs")))
+    sent = occ.where(F.col("timestamp_ms").isNotNull()).select(day.alias("day"), "tx_hash", "from_address").distinct()
+    return sent.groupBy("day").agg(F.approx_count_distinct("from_address", rsd).alias("senders"),
+                                   F.count("tx_hash").alias("txs"))
 
 
 def node_height_lag(block_probes: DataFrame, block_rows: DataFrame) -> DataFrame:

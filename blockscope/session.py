@@ -31,12 +31,14 @@ def build_session(master: str | None = None, app_name: str = "blockscope", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage.  Only when it is unset (a local session, a test)
-    do we create a folder of our own and register it, so ``DataFrame.checkpoint`` and streaming checkpoints work.
+    On a cluster this setting must point at shared storage, and it is an error to leave it unset.  A local session
+    gets a folder of its own, so ``DataFrame.checkpoint`` and streaming checkpoints work.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="blockscope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -82,19 +82,22 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
                     "error_message"))
 
 
-def _results(replies: DataFrame, method: str, schema: T.StructType) -> DataFrame:
+def _results(replies: DataFrame, method: str, schema: T.StructType, key: str | None) -> DataFrame:
     """Result objects of one method: the envelope's 'result', or the body itself when it is neither an
-    envelope nor an error.  Two JSON parses per reply; bodies that are not result objects parse to NULL
-    fields and are dropped by the callers' key checks."""
+    envelope nor an error.  Results without the ``key`` field are dropped, which also drops bodies that are not
+    result objects; without a key, every result object counts."""
     env = F.from_json("body", ENVELOPE_SCHEMA)
     r = replies.where(F.col("method") == method).withColumn("_env", env)
-    text = F.when(F.col("_env.error").isNull(), F.coalesce(F.col("_env.result"), F.col("body")))
-    return r.select("reply_id", "fetched_at", F.from_json(text, schema).alias("r"))
+    bare = F.when(F.col("_env.jsonrpc").isNull(), F.col("body"))
+    text = F.when(F.col("_env.error").isNull(), F.coalesce(F.col("_env.result"), bare))
+    rows = r if key else r.where(F.json_object_keys(text).isNotNull())
+    parsed = rows.select("reply_id", "fetched_at", F.from_json(text, schema).alias("r"))
+    return parsed.where(F.col(f"r.{key}").isNotNull()) if key else parsed
 
 
-def block_fetches(replies: DataFrame) -> DataFrame:
+def block_fetches(replies: DataFrame, need_hash: bool = True) -> DataFrame:
     """Every successful block reply as a typed row (repeated fetches kept)."""
-    r = _results(replies, BLOCK_METHOD, BLOCK_SCHEMA).where(F.col("r.hash").isNotNull())
+    r = _results(replies, BLOCK_METHOD, BLOCK_SCHEMA, "hash" if need_hash else None)
     return r.select(
         "reply_id", "fetched_at",
         hex_to_long("r.number").alias("number"),
@@ -146,9 +149,9 @@ def transactions(replies: DataFrame) -> DataFrame:
             .select("tx_hash", "_t.*").drop("reply_id"))
 
 
-def receipt_fetches(replies: DataFrame) -> DataFrame:
+def receipt_fetches(replies: DataFrame, need_hash: bool = True) -> DataFrame:
     """Every successful receipt reply as a typed row (repeated fetches kept)."""
-    r = _results(replies, RECEIPT_METHOD, RECEIPT_SCHEMA).where(F.col("r.transactionHash").isNotNull())
+    r = _results(replies, RECEIPT_METHOD, RECEIPT_SCHEMA, "transactionHash" if need_hash else None)
     to = F.col("r.to")
     return r.select(
         "reply_id", "fetched_at",

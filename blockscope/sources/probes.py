@@ -86,7 +86,8 @@ def read_probe_csv(spark: SparkSession, root: str, probes: Iterable[str] | None
 
     names = F.transform(F.split(F.col("_header"), ","), common_name)
     values = F.transform(F.split(F.col("_line"), ","), lambda v: F.trim(v))
-    bound = lines.withColumn("_m", F.map_from_arrays(names, F.slice(values, 1, F.size(names))))
+    bound = lines.withColumn("_m", F.map_from_arrays(
+        names, F.transform(names, lambda _, i: F.get(values, i))))  # NULL where a line is cut short
     parts = F.split(F.col("_path"), "/")
 
     def field(name: str) -> F.Column:
@@ -101,6 +102,10 @@ def read_probe_csv(spark: SparkSession, root: str, probes: Iterable[str] | None
         *[field(c).try_cast("long").alias(c) for c in LONG_COLUMNS])
 
 
+#: Text columns whose values are parsed and can fail to.
+PARSED_COLUMNS = ["measure_time", "end_time", "duration"]
+
+
 def typed_probe_rows(probe_rows: DataFrame) -> DataFrame:
     """Typed probe rows: parsed times, seconds, '0x' hex, ``seq`` = file order and the names of written
     values that failed to parse (``bad_fields``, in column order)."""
@@ -109,7 +114,7 @@ def typed_probe_rows(probe_rows: DataFrame) -> DataFrame:
     def c(name, cast=None):
         if name in cols:
             return F.col(name)
-        return F.lit(None).cast(cast or "string")
+        return F.lit(None).cast(cast or "string").alias(name)
 
     checks = [("measure_time", parse_time(c("measure_time"))), ("end_time", parse_time(c("end_time"))),
               ("duration", seconds(c("duration")))]
