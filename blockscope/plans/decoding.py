@@ -10,6 +10,8 @@ selector extraction, filters, aggregates) is Spark SQL.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +23,9 @@ from blockscope.functions.columns import hex_to_long
 from blockscope.functions.keccak import keccak256_hex
 from blockscope.operators.relational import maybe_broadcast
 from blockscope.plans import probe_metrics as pm
+from blockscope.session import scratch_path
 from blockscope.sources import ledger
-from blockscope.sources.tables import read_table
+from blockscope.sources.tables import read_table, write_table
 
 ENTRY_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()),
@@ -156,32 +159,57 @@ def decode_events(log_rows: DataFrame, registry: DataFrame, keep: tuple[str, ...
 
 def event_table(log_rows: DataFrame, registry: DataFrame, contract_name: str = "AssetVault",
                 event: str = "Transferred") -> DataFrame:
-    """Typed table of one event: Transferred(address indexed from, address indexed to, uint256 amount,
-    string memo) of AssetVault by default.  Indexed values come from topics[1..]; the amount is
-    decimal(38,0) (NULL beyond 38 digits) with its 64-digit word kept as text."""
-    ev = (registry.where((F.col("contract_name") == contract_name) & (F.col("kind") == "event")
-                         & (F.col("name") == event)))
-    addrs = maybe_broadcast(_contracts(registry).where(F.col("contract_name") == contract_name).select("address"))
-    topics = maybe_broadcast(ev.select(F.col("topic").alias("topic0"), "input_types", "indexed").distinct())
-    rows = log_rows.join(addrs, "address", "inner").join(topics, "topic0", "inner")
-    data_types = F.transform(F.filter(F.arrays_zip("input_types", "indexed"), lambda p: ~p["indexed"]),
-                             lambda p: p["input_types"])
-    dec = decode_udf(data_types, F.coalesce(F.col("data"), F.lit("0x")))
-    topic_ok = F.size("topics") >= 3
-    rows = rows.withColumn("_d", dec)
-    bad = F.col("_d.error").isNotNull() | ~topic_ok
-    word = F.regexp_extract(F.regexp_replace("data", "^0x", ""), "^([0-9a-f]{64})", 1)
-
-    def topic_address(i):
-        return F.when(~bad, F.concat(F.lit("0x"), F.substring(F.get("topics", i), 27, 40)))
-
-    return rows.select(
-        "tx_hash", "log_index", "block_number",
-        topic_address(1).alias("from_address"), topic_address(2).alias("to_address"),
-        F.when(~bad, F.get("_d.values", 0).try_cast("decimal(38,0)")).alias("amount"),
-        F.when(word != "", word).alias("amount_hex"),
-        F.when(~bad, F.get("_d.values", 1)).alias("memo"),
-        F.when(bad, F.lit("malformed")).alias("decode_error"))
+    """Typed table of one event of a contract, named by its name or, where it is overloaded, its full signature.
+
+    Columns follow the ABI: addresses become ``<name>_address``, integers ``<name>`` as decimal(38,0) (NULL beyond 38
+    digits) with their 64-digit word as ``<name>_hex``, booleans boolean, all else text.  Indexed values come from the
+    topics; those of more than one word are there only as their hash.  Malformed data or missing topics give NULL
+    values and decode_error 'malformed'.  Only the event's one ABI entry comes to the driver."""
+    named = (F.col("name") == event) | (F.col("signature") == event)
+    entry = (registry.where((F.col("contract_name") == contract_name) & (F.col("kind") == "event") & named
+                            & ~F.col("anonymous")).orderBy("signature", "abi_id").first())
+    if entry is None:
+        raise ValueError(f"{contract_name} has no event {event}")
+    inputs = list(zip(entry["input_names"], entry["input_types"], entry["indexed"], strict=True))
+    in_topics = ["bytes32" if t == "address" or not abi_codec.is_word(t) else t for _, t, indexed in inputs if indexed]
+    in_data = [t for _, t, indexed in inputs if not indexed]
+    offsets = abi_codec.head_offsets(in_data)
+
+    addresses = _contracts(registry).where(F.col("contract_name") == contract_name).select("address").distinct()
+    topic_words = F.transform(F.slice("topics", 2, len(in_topics)) if in_topics else F.array().cast("array<string>"),
+                              lambda t: F.regexp_replace(t, "^0x", ""))
+    rows = (log_rows.where(F.col("topics")[0] == entry["topic"]).join(maybe_broadcast(addresses), "address")
+            .withColumn("_words", topic_words)
+            .withColumn("_t", decode_udf(F.array(*map(F.lit, in_topics)).cast("array<string>"), F.concat_ws("", "_words")))
+            .withColumn("_d", decode_udf(F.array(*map(F.lit, in_data)).cast("array<string>"),
+                                         F.coalesce(F.col("data"), F.lit("0x")))))
+    bad = F.col("_d.error").isNotNull() | F.col("_t.error").isNotNull()
+    columns = {c: F.col(c) for c in ("tx_hash", "log_index", "block_number")}
+
+    def add(name: str, value: F.Column) -> None:
+        taken = {c.lower() for c in columns} | {"decode_error"}
+        columns[name if name.lower() not in taken else f"{name}_{len(columns)}"] = value
+
+    topics_used = data_used = 0
+    for number, (name, kind, indexed) in enumerate(inputs):
+        name = name or f"arg{number}"
+        if indexed:
+            value, word = F.get("_t.values", topics_used), F.get("_words", topics_used)
+            topics_used += 1
+        else:
+            value = F.get("_d.values", data_used)
+            word = F.substring(F.regexp_replace("data", "^0x", ""), 2 * offsets[data_used] + 1, 64)
+            data_used += 1
+        value = F.when(~bad, value)
+        if kind == "address":
+            add(f"{name}_address", F.concat(F.lit("0x"), F.right(value, F.lit(40))))
+        elif abi_codec.is_word(kind) and kind.startswith(("uint", "int")):
+            add(name, value.try_cast("decimal(38,0)"))
+            add(f"{name}_hex", F.when(word.rlike("^[0-9a-f]{64}$"), word))
+        else:
+            add(name, value.cast("boolean") if kind == "bool" else value)
+    return rows.select(*[value.alias(name) for name, value in columns.items()],
+                       F.when(bad, F.lit("malformed")).alias("decode_error"))
 
 
 def resolve_block_bound(text_col, latest_col):
@@ -243,6 +271,27 @@ def decode_summary(calls: DataFrame, events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("decoded"), F.count_if(F.col("decode_error") == "malformed").alias("malformed")))
 
 
+def decode_ledger_contracts(replies: DataFrame, abis: DataFrame, out_dir: str) -> DataFrame:
+    """Write the registry, decoded calls, decoded events and one typed table per event; return their summary.
+
+    Later tables are built from those already written.  A typed table's folder is
+    ``event_tables/<contract>/<event>-<first digits of its topic>``, as events may share a name."""
+    spark = replies.sparkSession
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        write_table(rows, os.path.join(out_dir, name))
+        return spark.read.parquet(os.path.join(out_dir, name))
+
+    registry = written("registry", abi_registry(abis))
+    calls = written("calls", decode_calls(ledger.transactions(replies), registry))
+    events = written("events", decode_events(ledger.logs(ledger.receipts(replies)), registry, keep=("topics", "data")))
+    declared = registry.where((F.col("kind") == "event") & ~F.col("anonymous") & F.col("address").isNotNull())
+    for e in declared.select("contract_name", "name", "signature", "topic").distinct().collect():
+        table = event_table(events.where(F.col("topic0") == e["topic"]), registry, e["contract_name"], e["signature"])
+        write_table(table, os.path.join(out_dir, "event_tables", e["contract_name"], f"{e['name']}-{e['topic'][2:10]}"))
+    return decode_summary(calls, events)
+
+
 def contract_gas_by_function(calls: DataFrame, rcpts: DataFrame) -> DataFrame:
     r = rcpts.select("tx_hash", (F.col("status") == 0).alias("success"), "gas_used")
     return (calls.join(r, "tx_hash", "inner").groupBy("contract_name", "function", "success")
@@ -304,8 +353,9 @@ def filter_logs_job(spark, folder):
     return filter_logs(_logs(spark, folder), read_table(spark, folder, "event_filters"))
 
 
-def decode_ledger_contracts_job(spark, folder):
-    return decode_summary(_calls(spark, folder), decode_events(_logs(spark, folder), _registry(spark, folder)))
+def decode_ledger_contracts_job(spark, folder, out_dir: str | None = None):
+    return decode_ledger_contracts(read_table(spark, folder, "ledger_replies"), read_table(spark, folder, "contract_abis"),
+                                   out_dir or scratch_path(spark, "decoded_contracts", uuid.uuid4().hex))
 
 
 def contract_gas_by_function_job(spark, folder):
