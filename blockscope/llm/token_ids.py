@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,11 @@ REMEMBERED = 800_000
 _ODD_SPACE = re.compile(r"[ \n]\s|\s[ \n]\Z|[\x00\x1c-\x1f]")
 _CUT = re.compile(r"(?<=[^\s])(?=[ \n][^\s])")
 _KEPT: dict[int, Remembered] = {}
+#: ASCII punctuation: a run of it after a word is a token chain of its own.
+_MARKS = string.punctuation
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: The character that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on.
+_SYMBOLS = dict(zip((b for b in range(256) if b not in _SHOWN), range(256, 512), strict=False))
 
 
 def spaced_chunks(text: str) -> list[str]:
@@ -35,8 +41,8 @@ class OddSpaceError(Exception):
 class Remembered(dict):
     """Ids by chunk, up to a fixed number of chunks; a chunk that it lacks is encoded when asked for.
 
-    A line feed before a word and a punctuation mark after it are tokens of their own, so they are looked up apart.
-    Plain words go to the tokenizer's model directly; all else passes the library's whole chain.
+    A line feed before a word and punctuation marks after it are tokens of their own, so they are looked up apart.
+    Words of Latin-1 letters go to the tokenizer's model directly; all else passes the library's whole chain.
     """
 
     def __init__(self, vocabulary: bytes, keep_space: bool):
@@ -52,6 +58,14 @@ class Remembered(dict):
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def symbols(self, word: str) -> str:
+        """A word as the tokenizer's model takes it, one character for each byte; ASCII letters stand for themselves."""
+        if not self.keep_space:
+            word = word.lower()
+        elif word.isascii() and word[0] == " ":
+            return "\u0120" + word[1:]
+        return word if word.isascii() else word.encode().decode("latin-1").translate(_SYMBOLS)
+
     def of_text(self, text: str) -> bytes:
         """Ids of a text.  White space that is part of tokens stays with the word that follows; if it is not a single
         space or line feed somewhere, the text is cut by a slower pattern that leaves such places alone."""
@@ -67,22 +81,21 @@ class Remembered(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if self.keep_space and chunk[:1] in (" ", "\n") and not chunk[1:2].strip():
+        spaced = self.keep_space and chunk[:1] in (" ", "\n")
+        if spaced and not chunk[1:2].strip():
             raise OddSpaceError
-        word = chunk if self.keep_space else chunk.lower()
-        letters = word[1:] if self.keep_space and word[:1] == " " else word
-        if letters.isalpha() and letters.isascii():
-            ids = [token.id for token in self.model.tokenize("\u0120" + letters if letters is not word else word)]
-        elif letters[:-1].isalpha() and letters[-1] in ".,:;?!":
-            value = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
-            return value
-        elif self.keep_space and chunk[:1] == "\n" and chunk[1:].isalpha():
-            value = self[chunk] = self.line_feed + self[chunk[1:]]
-            return value
+        word = chunk.rstrip(_MARKS)
+        letters = word[1:] if spaced else word
+        if not letters.isalpha() or max(letters) > "\xff":
+            value = self.encoded(chunk)
+        elif len(word) < len(chunk):
+            value = self[word] + self[chunk[len(word) :]]
+        elif spaced and chunk[0] == "\n":
+            value = self.line_feed + self[letters]
         else:
-            value = self[chunk] = self.encoded(chunk)
-            return value
-        value = self[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+            ids = [token.id for token in self.model.tokenize(self.symbols(word))]
+            value = struct.pack(f"<{len(ids)}I", *ids)
+        self[chunk] = value
         return value
 
 
