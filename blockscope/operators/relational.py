@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from blockscope.functions.columns import col
 
-#: Largest dimension table we hint for broadcast; above it Spark's own runtime choice applies.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest planner estimate of a dimension table that is hinted for broadcast; beyond it Spark chooses the join.
+BROADCAST_BYTES = 64 << 20
+#: Most groups whose bounds :func:`cdf` takes to the driver; with more, the bounds are joined by a shuffle.
+BOUNDED_GROUPS = 10_000
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str]) -> DataFrame:
@@ -31,13 +33,13 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence
             .select(*keys, "_last.*"))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the table is small; otherwise leave the strategy to Spark.
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast where the planner's size estimate, which starts from the sizes of the files read, is small;
+    otherwise leave the strategy to Spark.  Runs no job.
 
-    Used for dimension tables (ABI registries, filters, status names) whose size does not grow with the
-    facts.  The count runs once over the small table."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    Used for dimension tables (ABI registries, filters, deployments) whose size does not grow with the facts."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def category_share(df: DataFrame, category: str | Column, by: Sequence[str] = ("node",),
@@ -52,12 +54,6 @@ def category_share(df: DataFrame, category: str | Column, by: Sequence[str] = ("
     return counted.withColumn("pct", F.lit(100.0) * F.col("count") / total)
 
 
-def value_range(df: DataFrame, value: str | Column, by: Sequence[str] = ("node",)) -> DataFrame:
-    """Number of non-NULL values and their minimum and maximum, compared as numbers."""
-    v = col(value).cast("double")
-    return df.groupBy(*by).agg(F.count(v).alias("n"), F.min(v).alias("min_value"), F.max(v).alias("max_value"))
-
-
 def cdf(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ("node",)) -> DataFrame:
     """Cumulative distribution in ``bins`` equal-width, right-closed bins, with an origin row.
 
@@ -67,7 +63,8 @@ def cdf(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ("nod
     upper = unwidened minimum, count 0, cum_pct 0), then bins 1..``bins`` with their bounds, count (empty
     bins kept) and cumulative percentage.  Groups without values give no rows.
 
-    Plan: one partial aggregate for the bounds, a join of the (one row per group) bounds back to the values,
+    Plan: one partial aggregate for the bounds, run at once and broadcast back to the values (joined by a shuffle only
+    beyond :data:`BOUNDED_GROUPS` groups), so a busy group's values are never sent to one task;
     a partial aggregate of the bin counts folded into one ``bins``-entry map per group, and array functions
     for the bin rows and running sums, so no window or sort runs over the bins.
     """
@@ -85,6 +82,9 @@ def cdf(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ("nod
              .withColumn("_hi", F.when(lo0 == hi0, F.when(hi0 == 0, F.lit(0.001))
                                        .otherwise(hi0 + F.lit(0.001) * F.abs(hi0))).otherwise(hi0))
              .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins)))
+    bounds = stats.limit(BOUNDED_GROUPS + 1).toArrow()
+    if bounds.num_rows <= BOUNDED_GROUPS:
+        stats = F.broadcast(df.sparkSession.createDataFrame(bounds, stats.schema))
 
     if bins == 1:
         bin_expr = F.lit(1)
@@ -125,15 +125,13 @@ def adaptive_tail_size(n: str | Column) -> Column:
 
 
 def page(df: DataFrame, order: Sequence[str | Column], page_no: int | None, per_page: int = 5) -> DataFrame:
-    """Sort by ``order`` and, when ``page_no`` is given, return that one-based page of ``per_page`` rows.
+    """Sort by ``order`` and, when ``page_no`` is given, return that one-based page of ``per_page`` rows, each with the
+    number of rows on all pages (``total_rows``).
 
     A top-k sort (``TakeOrderedAndProject``) when paged; a plain distributed sort otherwise."""
     ordered = df.orderBy(*order)
     if page_no is None:
         return ordered
-    return ordered.offset(max(page_no - 1, 0) * per_page).limit(per_page)
-
-
-def constant_key(df: DataFrame, name: str = "_one") -> DataFrame:
-    """Add a constant join key, to attach a one-row summary to every row with an ordinary equi-join."""
-    return df.withColumn(name, F.lit(1))
+    rows = ordered.offset(max(page_no - 1, 0) * per_page).limit(per_page).withColumn("_one", F.lit(1))
+    total = df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("_one", F.lit(1))
+    return rows.join(F.broadcast(total), "_one").drop("_one").orderBy(*order)

@@ -135,7 +135,8 @@ def latest_deployments_job(spark, folder): return latest_deployments(_lines(spar
 
 def _attributed(spark, folder):
     deploys = deployments(_lines(spark, folder), read_table(spark, folder, "contract_abis"))
-    return attribute_contracts(ledger.receipts(read_table(spark, folder, "ledger_replies")), deploys)
+    rcpts = ledger.receipts(read_table(spark, folder, "ledger_replies"), ["to_address", "contract_address", "status"])
+    return attribute_contracts(rcpts, deploys)
 
 
 def attribute_contracts_job(spark, folder): return _attributed(spark, folder).drop("status")

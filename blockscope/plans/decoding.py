@@ -219,41 +219,41 @@ def resolve_block_bound(text_col, latest_col):
             .otherwise(hex_to_long(t)))
 
 
-def match_filters(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bool = False) -> DataFrame:
+def match_filters(log_rows: DataFrame, filters: DataFrame, live_from: int | None = None) -> DataFrame:
     """Logs each registered filter matches by block range, address list and topic positions.
 
-    'latest' is the highest block number among the logs; with ``latest_is_unbounded`` (a live subscription)
-    it leaves that side of the range open.  Filters are few and their table does not grow with the ledger,
-    so the checked filter table is broadcast and tested against each log (range, address list, topics)."""
-    f = filters.select(
-        "filter_id",
-        F.lower(F.trim("from_block")).alias("_from"), F.lower(F.trim("to_block")).alias("_to"),
-        F.transform("addresses", lambda a: F.lower(a)).alias("_addrs"),
-        F.transform("topic0", lambda a: F.lower(a)).alias("_t0"),
-        F.transform("topic1", lambda a: F.lower(a)).alias("_t1"))
-    if latest_is_unbounded:
-        f = (f.withColumn("_lo_open", F.col("_from") == "latest").withColumn("_hi_open", F.col("_to") == "latest")
-             .withColumn("_lo", resolve_block_bound(F.col("_from"), F.lit(None).cast("long")))
-             .withColumn("_hi", resolve_block_bound(F.col("_to"), F.lit(None).cast("long"))))
-    else:
+    'latest' is the highest block number among the logs.  In a live subscription, which passes the highest block at its
+    start as ``live_from``, 'latest' starts there as a lower bound and leaves the range open as an upper one.
+
+    A filter is looked up by its first topics, else by its addresses; only filters that name neither meet every log."""
+    def lower(name: str) -> F.Column:
+        return F.transform(name, lambda a: F.lower(a))
+
+    def keys(mark: str, values: F.Column) -> F.Column:
+        return F.transform(F.array_distinct(values), lambda v: F.concat(F.lit(mark), v))
+
+    f = filters.select("filter_id", "from_block", F.lower(F.trim("to_block")).alias("to_block"),
+                       lower("addresses").alias("_addrs"), lower("topic0").alias("_t0"), lower("topic1").alias("_t1"))
+    if live_from is None:
         head = log_rows.agg(F.max("block_number").alias("_head")).withColumn("_one", F.lit(1))
-        f = (f.withColumn("_one", F.lit(1)).join(head, "_one").drop("_one")
-             .withColumn("_lo_open", F.lit(False)).withColumn("_hi_open", F.lit(False))
-             .withColumn("_lo", resolve_block_bound(F.col("_from"), F.col("_head")))
-             .withColumn("_hi", resolve_block_bound(F.col("_to"), F.col("_head"))))
-    f = maybe_broadcast(f)
-    bn = F.col("block_number")
-    in_range = ((F.col("_lo_open") | (bn >= F.col("_lo"))) & (F.col("_hi_open") | (bn <= F.col("_hi"))))
-    addr_ok = (F.size("_addrs") == 0) | F.array_contains("_addrs", F.col("address"))
-    t0_ok = F.col("_t0").isNull() | F.coalesce(F.array_contains("_t0", F.get("topics", 0)), F.lit(False))
-    t1_ok = F.col("_t1").isNull() | F.coalesce(F.array_contains("_t1", F.get("topics", 1)), F.lit(False))
-    return log_rows.join(f, F.coalesce(in_range & addr_ok & t0_ok & t1_ok, F.lit(False)), "inner").select(
-        "filter_id", *log_rows.columns)
-
-
-def filter_logs(log_rows: DataFrame, filters: DataFrame, latest_is_unbounded: bool = False) -> DataFrame:
+        f = f.withColumn("_one", F.lit(1)).join(head, "_one").withColumn("_last", F.col("_head"))
+    else:
+        f = f.withColumn("_head", F.lit(live_from).cast("long")).withColumn("_last", F.lit(2**63 - 1))
+    key = (F.when(F.col("_t0").isNotNull(), keys("topic ", F.col("_t0")))
+           .when(F.size("_addrs") > 0, keys("address ", F.col("_addrs"))).otherwise(F.array(F.lit("any"))))
+    f = f.select("filter_id", "_addrs", "_t1", resolve_block_bound(F.col("from_block"), F.col("_head")).alias("_lo"),
+                 resolve_block_bound(F.col("to_block"), F.col("_last")).alias("_hi"), F.explode(key).alias("_key"))
+    log_keys = F.array(F.concat(F.lit("topic "), F.get("topics", 0)), F.concat(F.lit("address "), "address"), F.lit("any"))
+    topic1_ok = F.col("_t1").isNull() | F.array_contains("_t1", F.get("topics", 1))
+    return (log_rows.withColumn("_key", F.explode(log_keys)).join(maybe_broadcast(f), "_key")
+            .where(F.col("block_number").between(F.col("_lo"), F.col("_hi")) & topic1_ok
+                   & ((F.size("_addrs") == 0) | F.array_contains("_addrs", F.col("address"))))
+            .select("filter_id", *log_rows.columns))
+
+
+def filter_logs(log_rows: DataFrame, filters: DataFrame) -> DataFrame:
     """Per registered filter, the logs it matches (see :func:`match_filters`)."""
-    return match_filters(log_rows, filters, latest_is_unbounded).select(
+    return match_filters(log_rows, filters).select(
         "filter_id", "tx_hash", "log_index", "block_number", "address")
 
 
@@ -327,11 +327,12 @@ def _registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _calls(spark, folder):
-    return decode_calls(ledger.transactions(read_table(spark, folder, "ledger_replies")), _registry(spark, folder))
+    txs = ledger.transactions(read_table(spark, folder, "ledger_replies"), ["to_address", "input"])
+    return decode_calls(txs, _registry(spark, folder))
 
 
 def _logs(spark, folder):
-    return ledger.logs(ledger.receipts(read_table(spark, folder, "ledger_replies")))
+    return ledger.logs(ledger.receipts(read_table(spark, folder, "ledger_replies"), ["block_number", "logs"]))
 
 
 def abi_registry_job(spark, folder): return abi_registry_view(_registry(spark, folder))
@@ -339,7 +340,8 @@ def decode_calls_job(spark, folder): return _calls(spark, folder).drop("output_t
 
 
 def decode_outputs_job(spark, folder):
-    return decode_outputs(_calls(spark, folder), ledger.receipts(read_table(spark, folder, "ledger_replies")))
+    rcpts = ledger.receipts(read_table(spark, folder, "ledger_replies"), ["status", "output"])
+    return decode_outputs(_calls(spark, folder), rcpts)
 
 
 def decode_events_job(spark, folder): return decode_events(_logs(spark, folder), _registry(spark, folder)).drop(
@@ -359,12 +361,13 @@ def decode_ledger_contracts_job(spark, folder, out_dir: str | None = None):
 
 
 def contract_gas_by_function_job(spark, folder):
-    return contract_gas_by_function(_calls(spark, folder), ledger.receipts(read_table(spark, folder, "ledger_replies")))
+    rcpts = ledger.receipts(read_table(spark, folder, "ledger_replies"), ["status", "gas_used"])
+    return contract_gas_by_function(_calls(spark, folder), rcpts)
 
 
 def event_volume_hourly_job(spark, folder):
     return event_volume_hourly(decode_events(_logs(spark, folder), _registry(spark, folder)),
-                               ledger.blocks(read_table(spark, folder, "ledger_replies")))
+                               ledger.blocks(read_table(spark, folder, "ledger_replies"), ["number", "timestamp_ms"]))
 
 
 def contract_exec_by_function_job(spark, folder):

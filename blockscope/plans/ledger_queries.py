@@ -33,7 +33,7 @@ from blockscope.sources.tables import read_table, write_table
 def ledger_transactions_with_receipts(replies: DataFrame) -> DataFrame:
     """One row per distinct transaction of the block replies, with its receipt's status, gas and log count."""
     txs = ledger.transactions(replies)
-    rc = ledger.receipts(replies).select("tx_hash", "status", "gas_used",
+    rc = ledger.receipts(replies, ["status", "gas_used", "logs"]).select("tx_hash", "status", "gas_used",
                                          F.coalesce(F.size("logs"), F.lit(0)).cast("int").alias("log_count"))
     return (txs.join(rc, "tx_hash", "left")
             .select("tx_hash", "block_number", "block_hash", "tx_index", "from_address", "to_address", "input",
@@ -201,8 +201,8 @@ def identifier_audit(replies: DataFrame) -> DataFrame:
 
 def network_summary(tx_probes: DataFrame, block_probes: DataFrame, replies: DataFrame) -> DataFrame:
     """Node labels and count with the chain head height and distinct committed transactions."""
-    b = ledger.blocks(replies)
-    head = b.agg(F.max("number").alias("latest_height"))
+    b = ledger.block_fetches(replies, columns=["number", "transactions"])
+    head = ledger.block_fetches(replies, columns=["number"]).agg(F.max("number").alias("latest_height"))
     txs = (b.select(F.explode("transactions").alias("t")).select(F.lower("t.hash").alias("h"))
            .where(F.col("h").isNotNull()).agg(F.count_distinct("h").alias("total_txs")))
     summary = head.withColumn("_one", F.lit(1)).join(txs.withColumn("_one", F.lit(1)), "_one")
@@ -306,22 +306,31 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ledger_replies")
 
 
-def blocks_job(spark, folder): return ledger.blocks(_replies(spark, folder))
-def latest_block_job(spark, folder): return latest_block(ledger.blocks(_replies(spark, folder)))
+def _sent_and_received(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transactions and receipts with what :func:`transaction_receipts` reads of them."""
+    return (ledger.transactions(replies, ["block_number", "tx_index", "from_address", "to_address"]),
+            ledger.receipts(replies, ["status", "gas_used", "contract_address"]))
+
+
+def latest_block_job(spark, folder):
+    return latest_block(ledger.blocks(_replies(spark, folder), ["number", "timestamp_ms", "tx_count"]))
 
 
 def transaction_receipts_job(spark, folder):
-    r = _replies(spark, folder)
-    return transaction_receipts(ledger.transactions(r), ledger.receipts(r))
+    return transaction_receipts(*_sent_and_received(_replies(spark, folder)))
+
+
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.receipts(_replies(spark, folder), ["block_number", "status"])
 
 
-def receipt_status_job(spark, folder): return receipt_status(ledger.receipts(_replies(spark, folder)))
-def transaction_totals_job(spark, folder): return transaction_totals(ledger.receipts(_replies(spark, folder)))
+def receipt_status_job(spark, folder): return receipt_status(_outcomes(spark, folder))
+def transaction_totals_job(spark, folder): return transaction_totals(_outcomes(spark, folder))
 def identifier_audit_job(spark, folder): return identifier_audit(_replies(spark, folder))
 
 
 def pending_transactions_job(spark, folder):
-    return pending_transactions(read_table(spark, folder, "tx_submits"), ledger.receipts(_replies(spark, folder)))
+    return pending_transactions(read_table(spark, folder, "tx_submits"), _outcomes(spark, folder))
 
 
 def network_summary_job(spark, folder):
@@ -329,28 +338,26 @@ def network_summary_job(spark, folder):
 
 
 def hourly_commit_throughput_job(spark, folder):
-    return hourly_commit_throughput(ledger.blocks(_replies(spark, folder)))
+    return hourly_commit_throughput(ledger.blocks(_replies(spark, folder), ["timestamp_ms", "tx_count"]))
 
 
 def sender_activity_job(spark, folder):
-    r = _replies(spark, folder)
-    return sender_activity(ledger.transactions(r), ledger.receipts(r))
+    return sender_activity(*_sent_and_received(_replies(spark, folder)))
 
 
 def distinct_senders_approx_job(spark, folder): return distinct_senders_approx(_replies(spark, folder))
 
 
 def node_height_lag_job(spark, folder):
-    return node_height_lag(pm._blk(spark, folder), ledger.blocks(_replies(spark, folder)))
+    return node_height_lag(pm._blk(spark, folder), ledger.block_fetches(_replies(spark, folder), columns=["number"]))
 
 
 def probe_ledger_reconciliation_job(spark, folder):
-    return probe_ledger_reconciliation(pm._tx(spark, folder), ledger.receipts(_replies(spark, folder)))
+    return probe_ledger_reconciliation(pm._tx(spark, folder), _outcomes(spark, folder))
 
 
 def tx_lifecycle_breakdown_job(spark, folder):
-    return tx_lifecycle_breakdown(read_table(spark, folder, "tx_submits"), pm._tx(spark, folder),
-                                  ledger.receipts(_replies(spark, folder)))
+    return tx_lifecycle_breakdown(read_table(spark, folder, "tx_submits"), pm._tx(spark, folder), _outcomes(spark, folder))
 
 
 def ingest_ledger_export_job(spark, folder, out_dir: str | None = None):

@@ -128,7 +128,8 @@ def tx_overview(tx_probes: DataFrame, page_no: int | None = None, per_page: int
     rows = (ins.join(outs, ["node", "tx_hash"]).join(ends, ["node", "tx_hash"])
             .withColumn("short_hash", short_id("tx_hash")))
     out = page(rows, ["node", "pool_in", "_in_line", "pool_out", "block_height"], page_no, per_page)
-    return out.select("node", "tx_hash", "short_hash", "pool_in", "pool_out", "block_height")
+    total = [] if page_no is None else ["total_rows"]
+    return out.select("node", "tx_hash", "short_hash", "pool_in", "pool_out", "block_height", *total)
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -313,7 +314,8 @@ def block_overview(block_probes: DataFrame, page_no: int | None = None, per_page
     rows = (pairs.join(validation, ["node", "block_height"], "inner")
             .withColumn("short_hash", short_id("block_hash"))
             .na.drop("any", subset=cols))
-    return page(rows, ["node", "block_height", "_vline"], page_no, per_page).select(*cols)
+    total = [] if page_no is None else ["total_rows"]
+    return page(rows, ["node", "block_height", "_vline"], page_no, per_page).select(*cols, *total)
 
 
 def db_write_series(block_probes: DataFrame) -> DataFrame:

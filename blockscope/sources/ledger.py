@@ -95,27 +95,42 @@ def _results(replies: DataFrame, method: str, schema: T.StructType, key: str | N
     return parsed.where(F.col(f"r.{key}").isNotNull()) if key else parsed
 
 
-def block_fetches(replies: DataFrame, need_hash: bool = True) -> DataFrame:
-    """Every successful block reply as a typed row (repeated fetches kept)."""
-    r = _results(replies, BLOCK_METHOD, BLOCK_SCHEMA, "hash" if need_hash else None)
-    return r.select(
-        "reply_id", "fetched_at",
-        hex_to_long("r.number").alias("number"),
-        norm_hex("r.hash").alias("hash"),
-        hex_to_long("r.timestamp").alias("timestamp_ms"),
-        norm_hex("r.transactionsRoot").alias("transactions_root"),
-        F.col("r.sealer").alias("sealer"),
-        F.coalesce(F.size("r.transactions"), F.lit(0)).cast("long").alias("tx_count"),
-        F.col("r.transactions").alias("transactions"))
-
-
-def blocks(replies: DataFrame) -> DataFrame:
-    """Distinct blocks, one per hash ignoring case (the latest fetch wins)."""
-    fetches = block_fetches(replies)
-    cols = [c for c in fetches.columns if c != "hash"]
-    return (fetches.groupBy("hash")
-            .agg(F.max_by(F.struct(*cols), "reply_id").alias("_b"))
-            .select("hash", "_b.*"))
+def _fetches(replies: DataFrame, method: str, schema: T.StructType, values: dict, columns: list[str] | None,
+             key: str | None) -> DataFrame:
+    """One typed row per successful reply.  ``values`` gives each column's JSON field and expression; only the fields
+    that the asked-for ``columns`` need are parsed."""
+    wanted = list(values) if columns is None else columns
+    fields = {values[c][0] for c in wanted} | {key}
+    if "*" not in fields:
+        schema = T.StructType([f for f in schema if f.name in fields])
+    return _results(replies, method, schema, key).select(*[values[c][1].alias(c) for c in wanted])
+
+
+def _newest(fetches: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: that of the latest reply."""
+    cols = [c for c in fetches.columns if c != key]
+    return fetches.groupBy(key).agg(F.max_by(F.struct(*cols), "reply_id").alias("_v")).select(key, "_v.*")
+
+
+def block_fetches(replies: DataFrame, need_hash: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Every successful block reply as a typed row (repeated fetches kept), with all or the given columns."""
+    return _fetches(replies, BLOCK_METHOD, BLOCK_SCHEMA, {
+        "reply_id": (None, F.col("reply_id")),
+        "fetched_at": (None, F.col("fetched_at")),
+        "number": ("number", hex_to_long("r.number")),
+        "hash": ("hash", norm_hex("r.hash")),
+        "timestamp_ms": ("timestamp", hex_to_long("r.timestamp")),
+        "transactions_root": ("transactionsRoot", norm_hex("r.transactionsRoot")),
+        "sealer": ("sealer", F.col("r.sealer")),
+        "tx_count": ("transactions", F.coalesce(F.size("r.transactions"), F.lit(0)).cast("long")),
+        "transactions": ("transactions", F.col("r.transactions")),
+    }, columns, "hash" if need_hash else None)
+
+
+def blocks(replies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct blocks, one per hash ignoring case (the latest fetch wins).  Naming the ``columns`` needed beside the
+    hash keeps all else, above all the transactions, out of the shuffle."""
+    return _newest(block_fetches(replies, columns=columns and ["hash", "reply_id", *columns]), "hash")
 
 
 def _typed_transaction(tx: str = "tx") -> list:
@@ -141,41 +156,43 @@ def transaction_occurrences(block_rows: DataFrame) -> DataFrame:
     return exploded.select("reply_id", "fetched_at", "timestamp_ms", *_typed_transaction("tx"), F.col("tx").alias("_raw"))
 
 
-def transactions(replies: DataFrame) -> DataFrame:
-    """Distinct transactions of successful block replies, one per hash ignoring case."""
-    occ = transaction_occurrences(block_fetches(replies)).drop("_raw", "fetched_at").where(F.col("tx_hash").isNotNull())
-    cols = [c for c in occ.columns if c != "tx_hash"]
-    return (occ.groupBy("tx_hash").agg(F.max_by(F.struct(*cols), "reply_id").alias("_t"))
-            .select("tx_hash", "_t.*").drop("reply_id"))
-
-
-def receipt_fetches(replies: DataFrame, need_hash: bool = True) -> DataFrame:
-    """Every successful receipt reply as a typed row (repeated fetches kept)."""
-    r = _results(replies, RECEIPT_METHOD, RECEIPT_SCHEMA, "transactionHash" if need_hash else None)
-    to = F.col("r.to")
-    return r.select(
-        "reply_id", "fetched_at",
-        norm_hex("r.transactionHash").alias("tx_hash"),
-        hex_to_long("r.transactionIndex").alias("tx_index"),
-        norm_hex("r.blockHash").alias("block_hash"),
-        hex_to_long("r.blockNumber").alias("block_number"),
-        norm_hex("r.from").alias("from_address"),
-        F.when(to.isNotNull(), norm_hex(to)).alias("to_address"),
-        F.when(F.col("r.contractAddress").isNotNull(), norm_hex("r.contractAddress")).alias("contract_address"),
-        hex_to_long("r.gasUsed").alias("gas_used"),
-        hex_to_long("r.status").alias("status"),
-        F.lower("r.output").alias("output"),
-        F.lower("r.input").alias("input"),
-        F.col("r.logs").alias("logs"),
-        F.col("r").alias("_raw"))
-
-
-def receipts(replies: DataFrame) -> DataFrame:
-    """Distinct receipts, one per transaction hash ignoring case (the latest fetch wins)."""
-    fetches = receipt_fetches(replies).drop("_raw")
-    cols = [c for c in fetches.columns if c != "tx_hash"]
-    return (fetches.groupBy("tx_hash").agg(F.max_by(F.struct(*cols), "reply_id").alias("_r"))
-            .select("tx_hash", "_r.*"))
+def transactions(replies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct transactions of successful block replies, one per hash ignoring case, with all or the given columns
+    beside the hash."""
+    found = block_fetches(replies, columns=["hash", "reply_id", "fetched_at", "timestamp_ms", "transactions"])
+    occ = transaction_occurrences(found).drop("_raw", "fetched_at").where(F.col("tx_hash").isNotNull())
+    return _newest(occ.select("tx_hash", "reply_id", *columns) if columns else occ, "tx_hash").drop("reply_id")
+
+
+def receipt_fetches(replies: DataFrame, need_hash: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Every successful receipt reply as a typed row (repeated fetches kept), with all or the given columns."""
+    def optional(field: str) -> F.Column:
+        return F.when(F.col(field).isNotNull(), norm_hex(field))
+
+    return _fetches(replies, RECEIPT_METHOD, RECEIPT_SCHEMA, {
+        "reply_id": (None, F.col("reply_id")),
+        "fetched_at": (None, F.col("fetched_at")),
+        "tx_hash": ("transactionHash", norm_hex("r.transactionHash")),
+        "tx_index": ("transactionIndex", hex_to_long("r.transactionIndex")),
+        "block_hash": ("blockHash", norm_hex("r.blockHash")),
+        "block_number": ("blockNumber", hex_to_long("r.blockNumber")),
+        "from_address": ("from", norm_hex("r.from")),
+        "to_address": ("to", optional("r.to")),
+        "contract_address": ("contractAddress", optional("r.contractAddress")),
+        "gas_used": ("gasUsed", hex_to_long("r.gasUsed")),
+        "status": ("status", hex_to_long("r.status")),
+        "output": ("output", F.lower("r.output")),
+        "input": ("input", F.lower("r.input")),
+        "logs": ("logs", F.col("r.logs")),
+        "_raw": ("*", F.col("r")),
+    }, columns, "transactionHash" if need_hash else None)
+
+
+def receipts(replies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct receipts, one per transaction hash ignoring case (the latest fetch wins), with all or the given columns
+    beside the hash."""
+    fetches = receipt_fetches(replies, columns=columns and ["tx_hash", "reply_id", *columns])
+    return _newest(fetches.drop("_raw"), "tx_hash")
 
 
 def logs(receipt_rows: DataFrame) -> DataFrame:

@@ -152,18 +152,14 @@ def _bad_value(column: str, rule: str) -> F.Column:
 
 def probe_value_audit(probe_rows: DataFrame) -> DataFrame:
     """Per node, probe and checked column, rows of that probe and values failing their form (NULL, empty or
-    malformed).  Checks for every probe become array elements, exploded once and reduced by one aggregate."""
-    cols = set(probe_rows.columns)
-    checks = []
-    for probe, written in PROBE_COLUMNS.items():
-        for column in written:
-            if column in _AUDIT_RULES and column in cols:
-                checks.append(F.when(F.col("probe") == probe, F.struct(
-                    F.lit(column).alias("column_name"), _bad_value(column, _AUDIT_RULES[column]).alias("bad"))))
-    flagged = probe_rows.select("node", "probe", F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("_c"))
-    rows = flagged.groupBy("node", "probe").agg(F.count(F.lit(1)).alias("rows"))
-    bad = (flagged.select("node", "probe", F.explode("_c").alias("c"))
-           .groupBy("node", "probe", F.col("c.column_name").alias("column_name"))
-           .agg(F.count_if(F.col("c.bad")).alias("bad")))
-    return (bad.where(F.col("bad") > 0).join(rows, ["node", "probe"])
-            .select("node", "probe", "column_name", "rows", "bad"))
+    malformed).  One aggregate counts all columns; its few rows are then turned into one row per column."""
+    def bad_count(column: str) -> F.Column:
+        writers = [probe for probe, written in PROBE_COLUMNS.items() if column in written]
+        return F.count_if(F.when(F.col("probe").isin(writers), _bad_value(column, _AUDIT_RULES[column])))
+
+    columns = [c for c in _AUDIT_RULES if c in probe_rows.columns]
+    counts = probe_rows.groupBy("node", "probe").agg(F.count(F.lit(1)).alias("rows"),
+                                                     *[bad_count(c).alias(c) for c in columns])
+    per_column = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad")) for c in columns]))
+    return (counts.select("node", "probe", "rows", per_column.alias("c")).where(F.col("c.bad") > 0)
+            .select("node", "probe", "c.column_name", "rows", "c.bad"))
