@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from blockscope.session import scratch_path
 
+ROW_KEY = "row_key__"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -31,6 +33,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a column ROW_KEY that tells all rows apart, whatever their doc_ids.
+
+    The keys depend on how rows are dealt to tasks, so they only hold once they are written.
+    """
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def input_bytes(df: DataFrame) -> int:
     """The planner's size estimate of ``df``; for a Parquet scan, the size of its files.  Runs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import documents, stored
+from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
 
 #: Space and the control characters 9 to 13, which do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -26,27 +26,25 @@ k AS (
   SELECT doc_id, text_sha256,
          first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id NULLS LAST
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS keep_id,
-         count(*) OVER (PARTITION BY text_sha256) AS group_size
+         count(*) OVER (PARTITION BY text_sha256) AS group_size,
+         row_number() OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id NULLS LAST) = 1 AS kept
   FROM d)
-SELECT doc_id, keep_id, group_size, doc_id IS NOT DISTINCT FROM keep_id AS kept, text_sha256 FROM k
+SELECT doc_id, keep_id, group_size, kept, text_sha256 FROM k
 """
 
 
 def _best() -> Column:
-    """Orders the rows of a group: the longest original text wins, then the smallest doc_id (a null id last)."""
-    return F.struct("n_chars", F.bitwise_not("doc_id").alias("order"))
+    """Orders the rows of a group: the longest original text wins, then the smallest doc_id (a null id last), then the
+    smallest row key, so that one single row wins."""
+    return F.struct("n_chars", F.bitwise_not("doc_id").alias("order"), F.bitwise_not(ROW_KEY).alias("row_order"))
 
 
-def exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) with the id of the row that stays for its text.
-
-    Returns doc_id, keep_id, group_size, kept and text_sha256.  A null text counts as empty, and all texts without
-    words are equal.  Rows that repeat the doc_id and text of a kept row are marked kept as well, since nothing
-    tells them apart.  Other columns are ignored; an empty table gives an empty result.
-    """
+def _decisions(docs: DataFrame, row_key: Column, support: float = SUPPORT) -> DataFrame:
+    """The columns of exact_duplicates and ROW_KEY, which is ``row_key`` of each row of ``docs``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(
         docs.select(
+            row_key.alias(ROW_KEY),
             F.col("doc_id").cast("long").alias("doc_id"),
             F.char_length(text).alias("n_chars"),
             F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
@@ -59,17 +57,27 @@ def exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     hot = rows.where(frequent).join(F.broadcast(winners), "digest")
     group = Window.partitionBy("digest")
     rest = rows.where(~frequent).withColumns({"group_size": F.count("*").over(group), "best": F.max(_best()).over(group)})
-    keep = F.bitwise_not("best.order")
     return hot.unionByName(rest).select(
-        "doc_id", keep.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        ROW_KEY, "doc_id", F.bitwise_not("best.order").alias("keep_id"), "group_size",
+        (F.col(ROW_KEY) == F.bitwise_not("best.row_order")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
+def exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with the id of the row that stays for its text.
+
+    Returns doc_id, keep_id, group_size, kept and text_sha256.  A null text counts as empty, and all texts without
+    words are equal.  Exactly one row of each text is kept, also where rows repeat a doc_id or have none.  Other
+    columns are ignored; an empty table gives an empty result.
+    """
+    return _decisions(docs, F.monotonically_increasing_id(), support).drop(ROW_KEY)
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns; rows without a doc_id stay."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, with all its columns, whatever the doc_ids."""
+    rows = with_row_keys(docs)
+    dropped = _decisions(rows, F.col(ROW_KEY)).where(~F.col("kept")).select(ROW_KEY)
+    return rows.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

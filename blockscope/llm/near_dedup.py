@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import documents, stored
+from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
 from blockscope.llm.components import connected_components
 from blockscope.llm.words import hashed_words, mix, windows
 
@@ -253,9 +253,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, with all columns."""
-    dropped = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near-duplicates, with all columns.
+
+    Every row is a document of its own here, also where rows share a doc_id or have none.  The smallest doc_id of a
+    group stays (a null id last).
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words, percent)
+    placed = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY)).alias("first")
+    kept = placed.groupBy("component_id").agg(first).select(f"first.{ROW_KEY}")
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

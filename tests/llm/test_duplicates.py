@@ -67,7 +67,16 @@ def test_near_duplicates_of_odd_tables(spark):
     assert found == [(0, None, True), (3, 3, True), (3, 3, True), (4, 3, False), (5, 5, True)]
     kept = drop_near_duplicates(table(spark, rows))
     assert kept.columns == ["doc_id", "text", "n_chars"]
-    assert kept.count() == 4
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 5]
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    words = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
+    rows = [(1, words[0]), (1, words[0]), (None, words[1]), (None, words[1]), (2, words[2]), (7, words[2]), (7, words[3])]
+    expected = sorted([(1, words[0]), (None, words[1]), (2, words[2]), (7, words[3])], key=str)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        assert sorted(((r.doc_id, r.text) for r in drop(table(spark, rows)).collect()), key=str) == expected
+    assert sum(r.kept for r in exact_duplicates(table(spark, rows)).collect()) == 4
 
 
 def compare_exact(spark, rows):
