@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import documents, stored
+from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words that announce a value of each kind.
@@ -192,9 +192,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets, and n_chars (where there is
-    such a column) counted anew.  Documents without such data are left as they are."""
+    such a column) counted anew.  Each row is masked by its own spans, also where rows share a doc_id or have none;
+    documents without such data are left as they are."""
     label = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    found = personal_data(docs).where(F.size("found") > 0).groupBy("doc_id").agg(F.first("found").alias("found__"))
+    rows = with_row_keys(docs)
+    spans = personal_data(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).where(F.size("found") > 0)
+    found = spans.select(F.col("doc_id").alias(ROW_KEY), F.col("found").alias("found__"))
     by_place = F.array_sort(F.transform("found__", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
@@ -205,7 +208,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             F.struct(done.text.alias("text"), F.greatest(done.at, s.end).alias("at")))
 
     masked = F.aggregate(by_place, start, step, lambda done: F.concat(done.text, F.substring(F.col("text"), done.at + 1, F.length("text"))))
-    changed = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("found__").isNull(), F.col("text")).otherwise(masked))
+    changed = rows.join(found, ROW_KEY, "left").withColumn("text", F.when(F.col("found__").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         counted = F.when(F.col("found__").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
         changed = changed.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))

@@ -127,6 +127,14 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data(table(spark, [])).count() == 0
 
 
+def test_rows_are_masked_by_their_own_spans(spark):
+    # Invented addresses.
+    texts = ["write to a.b@c-d.org today", "x@y.org is where to write", "nothing to hide in here", "mail q@r.org"]
+    rows = spark.createDataFrame(list(zip([None, 4, 4, 4], texts, "xxxx", strict=True)), SCHEMA)
+    assert sorted((r.doc_id or 0, r.text) for r in mask_personal_data(rows).collect()) == [
+        (0, "write to <email> today"), (4, "<email> is where to write"), (4, "mail <email>"), (4, "nothing to hide in here")]
+
+
 def test_language_model_scores(spark):
     rng = random.Random(5)
     texts = [" ".join(f"{a} {a}x" for a in rng.choices("ABCdefg", k=rng.randrange(1, 30))) for _ in range(400)] + [None, "", "new words"]
