@@ -25,11 +25,11 @@ STATISTICS = [
 Condition = tuple[str, bool, float]
 
 
-def statistics_of(docs: DataFrame) -> DataFrame:
-    """doc_id and the STATISTICS of each whole text; a null text counts as empty."""
+def statistics_of(docs: DataFrame, *others: str) -> DataFrame:
+    """doc_id, the columns ``others`` and the STATISTICS of each whole text; a null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.select(
-        "doc_id", F.char_length(text).cast("double").alias("chars"),
+        "doc_id", *others, F.char_length(text).cast("double").alias("chars"),
         F.split(F.trim(text), r"[ \n]+").alias("word_list"), F.split(text, "\n").alias("line_list"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("upper"), F.regexp_count(text, F.lit("[0-9]")).alias("digits"),
         F.regexp_count(text, F.lit(r"[!#$%&*<>=@^_|~\\{}/+]")).alias("symbols"),
@@ -38,7 +38,7 @@ def statistics_of(docs: DataFrame) -> DataFrame:
     words, lines = F.size("word_list").cast("double"), F.size("line_list").cast("double")
     size = F.greatest("chars", F.lit(1.0))
     return counted.select(
-        "doc_id", "chars", words.alias("words"), (F.col("chars") / words).alias("word_chars"),
+        "doc_id", *others, "chars", words.alias("words"), (F.col("chars") / words).alias("word_chars"),
         (F.size(F.array_distinct("word_list")) / words).alias("distinct_words"),
         (F.size(F.array_distinct("line_list")) / lines).alias("distinct_lines"), (words / lines).alias("line_words"),
         (F.col("upper") / size).alias("upper_share"), (F.col("symbols") / size).alias("symbol_share"),
@@ -92,28 +92,32 @@ def rule_score(intercept: float, weights: dict[tuple[Condition, ...], float]) ->
     return 1 / (1 + F.exp(-total))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, *others: str) -> DataFrame:
     """Quality of every row of ``docs`` (doc_id, text), learnt from ``labels`` (doc_id, quality 0 or 1).
 
-    Documents with crc32(doc_id) mod 3 = 1 are held out from learning.  Returns doc_id, held_out, score and predicted
-    (1 from a score of 0.5).  Null and empty texts are scored by their statistics like all others; labels that are
+    Documents with crc32(doc_id) mod 3 = 1 are held out from learning.  Returns doc_id, the columns ``others``,
+    held_out, score and predicted (1 from a score of 0.5).  Null and empty texts are scored by their statistics like all others; labels that are
     null, or contradict each other for a document, teach nothing.
     """
     held_out = F.coalesce(remainder_of_id(F.col("doc_id"), 3) == 1, F.lit(False))
-    facts = stored(statistics_of(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), "text-statistics")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *others)
+    facts = stored(statistics_of(rows, *others), "text-statistics")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
     known = known.where("low = high").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("low").cast("double").alias("label"))
     training = stored(facts.where(~held_out).join(known, "doc_id").select("label", *STATISTICS), "labelled-statistics")
     score = rule_score(*fit_rules(training))
-    return facts.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+    return facts.select("doc_id", *others, held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be of low quality, with all columns."""
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents predicted to be of low quality, with all columns.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return score_quality(rows, labels, "document").where("predicted = 1").select("document.*")
 
 
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from blockscope.llm.common import file_bytes, scratch_folder, vocabulary_file
 from blockscope.llm.language_model import score_texts
 from blockscope.llm.packing import pack_documents
 from blockscope.llm.personal_data import mask_personal_data, personal_data
-from blockscope.llm.quality import score_quality
+from blockscope.llm.quality import drop_low_quality, score_quality
 from blockscope.llm.token_files import TokenFile, encode_file, read_token_files, write_token_files
 from blockscope.llm.vector_search import nearest, whole_numbers
 
@@ -164,6 +164,17 @@ def test_quality_separates_held_out_documents(spark, sf001):
     assert wins / (len(good) * len(bad)) > 0.9
 
 
+def test_rows_are_rejected_by_their_own_text(spark):
+    good, bad = "A plain sentence, with some words.", "$$$ ### 111 $$$ ### 111"
+    rows = [(k, bad if k % 2 else good, "x") for k in range(200)]
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(200)], "doc_id long, quality int")
+    odd = [(None, bad, "odd"), (None, good, "odd"), (900, bad, "odd"), (900, good, "odd")]
+    kept = drop_low_quality(spark.createDataFrame(rows + odd, SCHEMA), labels)
+    assert kept.columns == ["doc_id", "text", "vector"]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("vector = 'odd'").collect()) == [(0, good), (900, good)]
+    assert kept.count() == 102
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     kept = packed.select("doc_id").distinct().count()
