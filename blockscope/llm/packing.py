@@ -1,8 +1,9 @@
 """Packing documents into training sequences by patterns of lengths.
 
-Only the histogram of piece lengths, one count for each possible length, decides how sequences are filled.  Patterns
-of two or three lengths that fill a sequence exactly are enumerated, non-negative least squares fits how often each
-should be used to match the histogram, and the rounded counts are taken.  What remains is packed best-fit, again by
+Only the histogram of piece lengths, one count for each possible length, decides how sequences are filled.  All
+patterns of two lengths that fill a sequence exactly are listed, and a selection of those of three, so that the plan
+stays small.  Non-negative least squares fits how often each should be used to match the histogram, and the rounded
+counts are taken.  What remains is packed best-fit, again by
 whole patterns.  Each piece then finds its place from its length and its rank among the pieces of that length.
 """
 
@@ -51,7 +52,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
 
 
 def fit_patterns(counts: np.ndarray, capacity: int, steps: int = 300) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of two or three lengths that fill a sequence, each with its number of uses by least squares."""
+    """Patterns of two or three lengths that fill a sequence, each with its number of uses by least squares.
+
+    Of three lengths, up to 24 evenly spaced second lengths are tried for each first one."""
     there = np.flatnonzero(counts)
     patterns = set()
     for a in there[there < capacity]:
