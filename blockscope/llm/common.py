@@ -34,13 +34,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a column ROW_KEY that tells all rows apart, whatever their doc_ids.
+    """``docs`` with a column ROW_KEY that tells all rows apart, whatever their doc_ids.
 
-    The keys depend on how rows are dealt to tasks, so they only hold once they are written.
+    Rows that have keys already (see with_file_keys) stay as they are.  Others are stored with new ones: these depend on
+    how rows are dealt to tasks, so they only hold once they are written.
     """
+    if ROW_KEY in docs.columns:
+        return docs
     return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
 
 
+def with_file_keys(docs: DataFrame) -> DataFrame:
+    """A table just read from Parquet files, with the place of each row in them as its ROW_KEY.
+
+    This needs no copy of the table.  The files are numbered on the driver, and their numbers (16 bytes for each file)
+    are broadcast.
+    """
+    placed = docs.withColumns({"file__": F.xxhash64("_metadata.file_path"), "row__": F.col("_metadata.row_index")})
+    files = sorted(row[0] for row in placed.select("file__").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)), strict=True)), "file__ long, number__ long")
+    keyed = placed.join(F.broadcast(numbers), "file__").withColumn(ROW_KEY, F.shiftleft("number__", 40) + F.col("row__"))
+    return keyed.select(*docs.columns, ROW_KEY)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ROW_KEY isn't in ``dropped``, without that column.
+
+    The keys are stored first.  Then their size is known, and where they are few, texts needn't be shuffled."""
+    keys = stored(dropped.select(ROW_KEY), "dropped-rows")
+    return rows.join(keys, ROW_KEY, "left_anti").drop(ROW_KEY)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The planner's size estimate of ``df``; for a Parquet scan, the size of its files.  Runs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
+from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys, without_rows
 
 #: Space and the control characters 9 to 13, which do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -76,8 +76,7 @@ def exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each text, with all its columns, whatever the doc_ids."""
     rows = with_row_keys(docs)
-    dropped = _decisions(rows, F.col(ROW_KEY)).where(~F.col("kept")).select(ROW_KEY)
-    return rows.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
+    return without_rows(rows, _decisions(rows, F.col(ROW_KEY)).where(~F.col("kept")))
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

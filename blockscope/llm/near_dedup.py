@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
+from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys, without_rows
 from blockscope.llm.components import connected_components
 from blockscope.llm.words import hashed_words, mix, windows
 
@@ -261,9 +261,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     rows = with_row_keys(docs)
     groups = near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words, percent)
     placed = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    placed = stored(placed, "near-components")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY)).alias("first")
     kept = placed.groupBy("component_id").agg(first).select(f"first.{ROW_KEY}")
-    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    return without_rows(rows, placed.join(kept, ROW_KEY, "left_anti"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

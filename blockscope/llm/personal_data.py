@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys
+from blockscope.llm.common import documents, stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words that announce a value of each kind.
@@ -42,6 +42,8 @@ _LOOSE = (
     (0, re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?[\[(] ?dot ?[\])] ?)[A-Za-z0-9-]{1,63}){1,8}")),
     (3, re.compile(r"(?<![0-9A-Za-z.+(-])(?:\([0-9]{2,4}\)|00[0-9]{1,3}|0[0-9]{1,4}|[0-9]{3})[ .-][0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9A-Za-z-])")),
 )
+#: Only a text that matches this can hold any of them.
+_LIKELY = r"[0-9@]|[\[(] ?at ?[\])]"
 _SPAN = "struct<kind int, start int, end int, votes int>"
 _FOUND = f"doc_id long, n_email long, n_ip long, n_card long, n_phone long, base array<{_SPAN}>, proposed array<{_SPAN}>, base_sha256 string"
 #: Each labeler answers no, nothing or yes.
@@ -84,6 +86,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def loose_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of what the looser patterns propose beside the ``base`` spans."""
+    taken = [(start, end) for _, start, end in base]
+    more = []
+    for kind, pattern in _LOOSE:
+        for m in pattern.finditer(text):
+            if not any(start < m.end() and m.start() < end for start, end in taken):
+                taken.append(m.span())
+                more.append((kind, *m.span()))
+    return more
+
+
 def votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     """The labelers' answers about one span as a number in base 3: 0 for no, 1 for nothing, 2 for yes."""
     value = text[start:end]
@@ -107,7 +121,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nothing = hashlib.sha256(b"").hexdigest()
     for batch in batches:
         texts = pc.fill_null(batch.column(1), "")
-        likely = pc.match_substring_regex(texts, "[0-9@]|[\\[(] ?at ?[\\])]").to_pylist()
+        likely = pc.match_substring_regex(texts, _LIKELY).to_pylist()
         rows = []
         for key, text, look in zip(batch.column(0).to_pylist(), texts, likely, strict=True):
             if not look:
@@ -115,13 +129,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             text = text.as_py()
             base = base_spans(text)
-            taken = sorted((start, end) for _, start, end in base)
-            more = []
-            for kind, pattern in _LOOSE:
-                for m in pattern.finditer(text):
-                    if not any(start < m.end() and m.start() < end for start, end in taken):
-                        taken.append(m.span())
-                        more.append((kind, *m.span()))
+            more = loose_spans(text, base)
             counts = [sum(kind == k for kind, _, _ in base) for k in range(4)]
             told = [[(*span, votes(text, *span, strict)) for span in spans] for spans, strict in ((base, True), (more, False))]
             rows.append((key, *counts, *told, hashlib.sha256(named(base).encode()).hexdigest()))
@@ -167,6 +175,17 @@ def span_classifier(kinds: np.ndarray, codes: np.ndarray, truth: np.ndarray, cou
     return 1 / (1 + np.exp(-features @ weights))
 
 
+def accepted_patterns(found: DataFrame) -> list[int]:
+    """The kinds and answers (as 100 * kind + votes) of spans in ``found`` that the classifier trained on them accepts."""
+    every = found.select(F.explode(F.concat("base", "proposed")).alias("s"))
+    patterns = every.groupBy("s.kind", "s.votes").agg(F.count("*").alias("n")).collect()  # at most 4 * 3**4 rows
+    if not patterns:
+        return []
+    kinds, codes, counts = (np.array([row[k] for row in patterns]) for k in range(3))
+    score = span_classifier(kinds, codes, label_model(codes, counts)[0], counts)
+    return [int(100 * k + v) for k, v, s in zip(kinds, codes, score, strict=True) if s >= ACCEPT]
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every text of ``docs`` (doc_id, text).
 
@@ -176,13 +195,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(rows.mapInArrow(_find, _FOUND), "personal-spans")
-    every = found.select(F.explode(F.concat("base", "proposed")).alias("s"))
-    patterns = every.groupBy("s.kind", "s.votes").agg(F.count("*").alias("n")).collect()  # at most 4 * 3**4 rows
-    accepted: list[int] = []
-    if patterns:
-        kinds, codes, counts = (np.array([row[k] for row in patterns]) for k in range(3))
-        score = span_classifier(kinds, codes, label_model(codes, counts)[0], counts)
-        accepted = [int(100 * k + v) for k, v, s in zip(kinds, codes, score, strict=True) if s >= ACCEPT]
+    accepted = accepted_patterns(found)
     added = F.filter("proposed", lambda s: (100 * s.kind + s.votes).isin(accepted))
     spans = F.array_sort(F.transform(F.concat("base", added), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))))
     label = F.array(*map(F.lit, KINDS))
@@ -190,29 +203,43 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return found.select(*[c for c in found.columns if c not in ("base", "proposed")], spans.alias("found")).withColumn("spans", text)
 
 
+def masked(text: str, accepted: set[int]) -> str:
+    """``text`` with its base spans, and those proposed ones whose pattern is accepted, replaced by their kinds."""
+    base = base_spans(text)
+    more = [span for span in loose_spans(text, base) if 100 * span[0] + votes(text, *span, False) in accepted]
+    parts, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in base + more):
+        if start >= done:
+            parts += [text[done:start], f"<{KINDS[kind]}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def _mask(accepted: set[int]):
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            likely = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _LIKELY), False).to_numpy(zero_copy_only=False))
+            new = {int(k): masked(texts[int(k)].as_py(), accepted) for k in likely}
+            changed = [k for k, text in new.items() if text != texts[k].as_py()]
+            where = np.isin(np.arange(len(texts)), changed)
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            columns["text"] = pc.replace_with_mask(texts, where, pa.array([new[k] for k in changed], texts.type))
+            if "n_chars" in columns:
+                counts = pa.array([len(new[k]) for k in changed], pa.int64()).cast(columns["n_chars"].type)
+                columns["n_chars"] = pc.replace_with_mask(columns["n_chars"], where, counts)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return mask
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets, and n_chars (where there is
-    such a column) counted anew.  Each row is masked by its own spans, also where rows share a doc_id or have none;
-    documents without such data are left as they are."""
-    label = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    rows = with_row_keys(docs)
-    spans = personal_data(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).where(F.size("found") > 0)
-    found = spans.select(F.col("doc_id").alias(ROW_KEY), F.col("found").alias("found__"))
-    by_place = F.array_sort(F.transform("found__", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def step(done, s):
-        kept = F.substring(F.col("text"), done.at + 1, F.greatest(s.start - done.at, F.lit(0)))
-        new = F.concat(done.text, kept, F.element_at(label, s.kind + 1))
-        return F.when(s.start >= done.at, F.struct(new.alias("text"), s.end.alias("at"))).otherwise(
-            F.struct(done.text.alias("text"), F.greatest(done.at, s.end).alias("at")))
-
-    masked = F.aggregate(by_place, start, step, lambda done: F.concat(done.text, F.substring(F.col("text"), done.at + 1, F.length("text"))))
-    changed = rows.join(found, ROW_KEY, "left").withColumn("text", F.when(F.col("found__").isNull(), F.col("text")).otherwise(masked))
-    if "n_chars" in docs.columns:
-        counted = F.when(F.col("found__").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-        changed = changed.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    such a column) counted anew.  A first pass over the texts only counts the labelers' answers; a second one finds and
+    replaces, so each row is masked by its own spans, whatever its doc_id.  Documents without such data, null texts
+    among them, are left as they are."""
+    accepted = accepted_patterns(docs.select(F.lit(0).cast("long").alias("doc_id"), "text").mapInArrow(_find, _FOUND))
+    return docs.mapInArrow(_mask(set(accepted)), docs.schema)
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:

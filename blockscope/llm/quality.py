@@ -92,32 +92,40 @@ def rule_score(intercept: float, weights: dict[tuple[Condition, ...], float]) ->
     return 1 / (1 + F.exp(-total))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, *others: str) -> DataFrame:
-    """Quality of every row of ``docs`` (doc_id, text), learnt from ``labels`` (doc_id, quality 0 or 1).
+def _held_out() -> Column:
+    return F.coalesce(remainder_of_id(F.col("doc_id"), 3) == 1, F.lit(False))
 
-    Documents with crc32(doc_id) mod 3 = 1 are held out from learning.  Returns doc_id, the columns ``others``,
-    held_out, score and predicted (1 from a score of 0.5).  Null and empty texts are scored by their statistics like all others; labels that are
-    null, or contradict each other for a document, teach nothing.
-    """
-    held_out = F.coalesce(remainder_of_id(F.col("doc_id"), 3) == 1, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *others)
-    facts = stored(statistics_of(rows, *others), "text-statistics")
+
+def learnt_score(facts: DataFrame, labels: DataFrame) -> Column:
+    """The score of rows with STATISTICS, learnt from those of ``facts`` that have a label and aren't held out."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
     known = known.where("low = high").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("low").cast("double").alias("label"))
-    training = stored(facts.where(~held_out).join(known, "doc_id").select("label", *STATISTICS), "labelled-statistics")
-    score = rule_score(*fit_rules(training))
-    return facts.select("doc_id", *others, held_out.alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
-    )
+    training = stored(facts.where(~_held_out()).join(known, "doc_id").select("label", *STATISTICS), "labelled-statistics")
+    return rule_score(*fit_rules(training))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality of every row of ``docs`` (doc_id, text), learnt from ``labels`` (doc_id, quality 0 or 1).
+
+    Documents with crc32(doc_id) mod 3 = 1 are held out from learning.  Returns doc_id, held_out, score and predicted
+    (1 from a score of 0.5).  Null and empty texts are scored by their statistics like all others; labels that are null,
+    or contradict each other for a document, teach nothing.  An empty table gives an empty result.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    facts = stored(statistics_of(rows), "text-statistics")
+    scored = facts.select("doc_id", _held_out().alias("held_out"), learnt_score(facts, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be of low quality, with all columns.
 
-    Each row is judged by its own text, also where rows share a doc_id or have none.
+    Each row is judged by its own text as it is read, also where rows share a doc_id or have none; no copy is made.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    return score_quality(rows, labels, "document").where("predicted = 1").select("document.*")
+    score = learnt_score(statistics_of(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), labels)
+    facts = statistics_of(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document")), "document")
+    judged = facts.select("document", F.inline(F.array(F.struct(*STATISTICS))))  # else each rule would count them anew
+    return judged.where(score >= 0.5).select("document.*")
 
 
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockscope.llm.common import documents, stored, vocabulary_file
+from blockscope.llm.common import documents, stored, vocabulary_file, with_file_keys
 from blockscope.llm.exact_dedup import drop_exact_duplicates
 from blockscope.llm.near_dedup import drop_near_duplicates
 from blockscope.llm.packing import pack_documents
@@ -19,12 +19,12 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(with_file_keys(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(with_file_keys(docs))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
