@@ -41,22 +41,37 @@ def _opened(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
-def look_up(folder: str, bits: int, hashes: np.ndarray, columns: int, kind: type = np.int64) -> np.ndarray:
-    """The row of values of each hash, zeros where the table lacks it.  Asked in ascending order, so that each file is
-    read from front to end."""
-    found = np.zeros((len(hashes), columns), kind)
-    order = np.argsort(hashes)
-    ascending = hashes[order]
-    buckets = bucket_of(ascending, bits)
-    cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)) if len(buckets) else []
-    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        path = f"{folder}/{buckets[start]}"
-        if not os.path.exists(f"{path}.hashes.npy"):
-            continue
-        table, part = _opened(f"{path}.hashes.npy"), ascending[start:end]
-        if not len(table):
-            continue
-        at = np.minimum(np.searchsorted(table, part), len(table) - 1)
-        hit = table[at] == part
-        found[order[start:end][hit]] = _opened(f"{path}.values.npy")[at[hit]]
-    return found
+class HashTable:
+    """The files that tasks wrote to ``folder``, ``written`` of them: one for each bucket that has any hashes.
+
+    The driver lists them when all are written.  Where it sees fewer, or a worker misses one, the folder isn't shared by
+    all machines, which is an error.
+    """
+
+    def __init__(self, folder: str, bits: int, written: int):
+        self.folder, self.bits = folder, bits
+        names = os.listdir(folder) if os.path.isdir(folder) else []
+        self.buckets = np.sort(np.array([name.split(".")[0] for name in names if name.endswith(".hashes.npy")], np.int64))
+        if len(self.buckets) != written:
+            raise FileNotFoundError(f"{folder} holds {len(self.buckets)} of {written} files; spark.checkpoint.dir must be a folder that all machines mount")
+
+    def look_up(self, hashes: np.ndarray, columns: int, kind: type = np.int64) -> np.ndarray:
+        """The row of values of each hash, zeros where the table lacks it.  Asked in ascending order, so that each file
+        is read from front to end."""
+        found = np.zeros((len(hashes), columns), kind)
+        order = np.argsort(hashes)
+        ascending = hashes[order]
+        buckets = bucket_of(ascending, self.bits)
+        cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)) if len(buckets) else []
+        there = np.isin(buckets[cuts[:-1]], self.buckets) if len(buckets) else []
+        for start, end, exists in zip(cuts[:-1], cuts[1:], there, strict=True):
+            if not exists:
+                continue
+            path = f"{self.folder}/{buckets[start]}"
+            table, part = _opened(f"{path}.hashes.npy"), ascending[start:end]
+            if not len(table):
+                continue
+            at = np.minimum(np.searchsorted(table, part), len(table) - 1)
+            hit = table[at] == part
+            found[order[start:end][hit]] = _opened(f"{path}.values.npy")[at[hit]]
+        return found

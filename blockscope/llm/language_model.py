@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscope.llm.common import bucket_count, documents, remainder_of_id, scratch_folder, stored
-from blockscope.llm.hash_files import bucket_of, look_up, mounted, write_hashes
+from blockscope.llm.hash_files import HashTable, bucket_of, mounted, write_hashes
 from blockscope.llm.words import hashed_words, mix
 
 #: Stand for the place before a text and for its end.
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-BLOCK_TOKENS = 3_000_000
+#: Tokens that a task counts or scores at once; longer texts are cut into such pieces.
+BLOCK_TOKENS = 1_000_000
 _PAIRS = "bucket long, left_words binary, right_words binary, counts binary"
 _WORDS = "bucket long, words binary, facts binary, totals array<long>"
 _TOTALS = "totals array<long>"
@@ -65,12 +66,13 @@ def _count_pairs(a: int, b: int):
         lefts, rights, size = [], [], 0
         for batch in batches:
             for _, right, left, _ in _tokens(batch.column(0)):
-                lefts.append(left)
-                rights.append(right)
-                size += len(left)
-                if size >= BLOCK_TOKENS:
-                    yield counted(np.concatenate(lefts), np.concatenate(rights))
-                    lefts, rights, size = [], [], 0
+                for at in range(0, len(left), BLOCK_TOKENS):
+                    lefts.append(left[at : at + BLOCK_TOKENS])
+                    rights.append(right[at : at + BLOCK_TOKENS])
+                    size += len(lefts[-1])
+                    if size >= BLOCK_TOKENS:
+                        yield counted(np.concatenate(lefts), np.concatenate(rights))
+                        lefts, rights, size = [], [], 0
         if size:
             yield counted(np.concatenate(lefts), np.concatenate(rights))
 
@@ -105,7 +107,7 @@ def _sum_pairs(folder: str, a: int, b: int, word_bits: int):
             facts[:, 2 + k] = np.bincount(before, np.minimum(counts, 3) == k, len(words))
         bucket = bucket_of(words, word_bits)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        totals = [_of_counts(counts), *[[0] * 4] * (len(cuts) - 1)]
+        totals = [_of_counts(counts), *[None] * (len(cuts) - 1)]
         return pa.table({
             "bucket": bucket[cuts], "words": pa.array([w.tobytes() for w in np.split(words, cuts[1:])], pa.binary()),
             "facts": pa.array([f.astype(np.uint32).tobytes() if f.max() < 2**32 else f.tobytes() for f in np.split(facts, cuts[1:])], pa.binary()),
@@ -147,8 +149,8 @@ def discounts(counts: list[int]) -> np.ndarray:
 class BigramModel:
     """Where the tables of a model lie, and its totals."""
 
-    def __init__(self, folder: str, bits: tuple[int, int, int], pair_totals: list[int], word_totals: list[int]):
-        self.folder, self.bits = folder, bits
+    def __init__(self, pair_table: HashTable, word_table: HashTable, bits: tuple[int, int], pair_totals: list[int], word_totals: list[int]):
+        self.pair_table, self.word_table, self.bits = pair_table, word_table, bits
         self.tokens, self.words, self.pairs = word_totals[:3]
         self.pair_discounts, self.word_discounts = discounts(pair_totals), discounts(word_totals[3:])
         of = [0, *word_totals[3:5]]
@@ -157,16 +159,15 @@ class BigramModel:
 
     def chances(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences of each token in training, and its chance after the token before it."""
-        a, b, word_bits = self.bits
         words, code = np.unique(np.concatenate([left, right]), return_inverse=True)
-        facts = look_up(f"{self.folder}/words", word_bits, words, FACTS)
+        facts = self.word_table.look_up(words, FACTS)
         before, after = facts[code[: len(left)]], facts[code[len(left) :]]
         follows = after[:, 1]
         lower = np.full(len(right), 1 / (self.words + 1))
         if self.pairs:
             taken = self.word_discounts[np.minimum(follows, 3)]
             lower = (follows - taken + self.spare / (self.words + 1)) / self.pairs
-        counts = look_up(f"{self.folder}/pairs", a + b, _pair_hash(left, right, a, b), 1)[:, 0]
+        counts = self.pair_table.look_up(_pair_hash(left, right, *self.bits), 1)[:, 0]
         begun = np.maximum(before[:, 2], 1)
         spare = before[:, 3:] @ self.pair_discounts[1:]
         higher = (counts - self.pair_discounts[np.minimum(counts, 3)] + spare * lower) / begun
@@ -186,14 +187,16 @@ def train(texts: DataFrame) -> BigramModel:
     def summed(table: DataFrame, size: int) -> list[int]:
         return [value or 0 for value in table.agg(*[F.sum(F.col("totals")[k]) for k in range(size)]).first()]
 
-    return BigramModel(folder, (a, b, word_bits), summed(words, 4), summed(totals, 7))
+    pair_table = HashTable(f"{folder}/pairs", bits, words.where("totals IS NOT NULL").count())
+    return BigramModel(pair_table, HashTable(f"{folder}/words", word_bits, totals.count()), (a, b), summed(words, 4), summed(totals, 7))
 
 
 def _score(model: BigramModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, right, left, bounds in _tokens(batch.column(2)):
-                counts, chances = model.chances(left, right)
+                parts = [model.chances(left[k : k + BLOCK_TOKENS], right[k : k + BLOCK_TOKENS]) for k in range(0, len(left), BLOCK_TOKENS)]
+                counts, chances = (np.concatenate(part) for part in zip(*parts, strict=True))
                 base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
                 size, starts = len(bounds) - 1, bounds[:-1]
                 columns = [np.diff(bounds), np.add.reduceat((counts > 0).astype(np.int64), starts), np.full(size, model.tokens),
@@ -209,7 +212,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
     base_score (log10 of smoothed word frequencies) and score (log10 probability by the bigram model).  Null and empty
-    texts consist of their end; rows without a doc_id are scored but not learnt from.
+    texts consist of their end; rows without a doc_id are scored but not learnt from.  Very long texts are counted and
+    scored in pieces.  An empty table gives an empty result.
     """
     held_out = F.coalesce(remainder_of_id(F.col("doc_id"), 10) == 0, F.lit(True))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
