@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import bucket_count, documents, scratch_folder, stored
-from blockscope.llm.hash_files import bucket_of, look_up, mounted, write_hashes
+from blockscope.llm.common import ROW_KEY, bucket_count, documents, scratch_folder, stored, with_file_keys, with_row_keys
+from blockscope.llm.hash_files import HashTable, bucket_of, mounted, write_hashes
 from blockscope.llm.words import hashed_words, windows
 
 WINDOW = 13
 ANCHOR_WORDS = 7
 _ANCHORS = "bucket long, anchors binary, docs binary"
-_PASSAGES = "bucket long, anchors binary, docs binary, starts binary, sizes binary, words binary"
-_SPANS = "doc_id long, start int, end int"
+_PASSAGES = "bucket long, anchors binary, docs binary, rows binary, starts binary, sizes binary, words binary"
+_SPANS = f"{ROW_KEY} long, start int, end int"
 _KEPT = "doc_id long, n_words long, n_removed long, text string"
 
 
@@ -110,17 +110,20 @@ def _by_bucket(bits: int, anchors: np.ndarray, *columns: np.ndarray) -> tuple[np
     bucket = bucket_of(anchors, bits)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    if not len(cuts):
+        return order, bucket, [[] for _ in (anchors, *columns)]
     return order, bucket[order][cuts], [[part.tobytes() for part in np.split(c[order], cuts[1:])] for c in (anchors, *columns)]
 
 
 def _gather(batches: Iterator[pa.RecordBatch], window: int, size: int = 8) -> Iterator[tuple[np.ndarray, ...]]:
-    """Passages of about ``size`` blocks of texts at once: anchors, doc_ids, first words in the text, sizes, words."""
+    """Passages of about ``size`` blocks of texts (doc_id, text, row key) at once: anchors, doc_ids, row keys, first words
+    in the text, sizes, first words in the block, and the block's words."""
     block: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
-        keys = batch.column(0).to_numpy()
+        keys, rows = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         for at, words, bounds, _, _ in hashed_words(batch.column(1)):
             anchors, text, start, end = _passages(words, bounds, window)
-            block.append((anchors, keys[at + text], start - bounds[text], end - start, start, words))
+            block.append((anchors, keys[at + text], rows[at + text], start - bounds[text], end - start, start, words))
             if len(block) == size:
                 yield from [_together(block)]
                 block = []
@@ -129,9 +132,9 @@ def _gather(batches: Iterator[pa.RecordBatch], window: int, size: int = 8) -> It
 
 
 def _together(block: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    shift = np.cumsum([0, *(len(part[5]) for part in block[:-1])])
-    columns = [np.concatenate([part[k] for part in block]) for k in range(4)]
-    return *columns, np.concatenate([part[4] + by for part, by in zip(block, shift, strict=True)]), np.concatenate([part[5] for part in block])
+    shift = np.cumsum([0, *(len(part[6]) for part in block[:-1])])
+    columns = [np.concatenate([part[k] for part in block]) for k in range(5)]
+    return *columns, np.concatenate([part[5] + by for part, by in zip(block, shift, strict=True)]), np.concatenate([part[6] for part in block])
 
 
 def _all_anchors(window: int, bits: int):
@@ -160,20 +163,20 @@ def _shared(folder: str):
     return run
 
 
-def _shared_passages(folder: str, window: int, bits: int):
+def _shared_passages(shared: HashTable, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchors, docs, starts, sizes, at, words in _gather(batches, window):
-            own = look_up(folder, bits, anchors, 1, bool)[:, 0]
-            anchors, docs, starts, sizes, at = (c[own] for c in (anchors, docs, starts, sizes, at))
-            order, buckets, parts = _by_bucket(bits, anchors, docs, starts.astype(np.int32), sizes.astype(np.int32))
+        for *columns, words in _gather(batches, window):
+            own = shared.look_up(columns[0], 1, bool)[:, 0]
+            anchors, docs, rows, starts, sizes, at = (c[own] for c in columns)
+            order, buckets, parts = _by_bucket(shared.bits, anchors, docs, rows, starts.astype(np.int32), sizes.astype(np.int32))
             sizes, at = sizes[order], at[order]
             ends = np.cumsum(sizes)
             flat = (words >> np.uint64(32)).astype(np.uint32)[np.repeat(at - ends + sizes, sizes) + np.arange(sizes.sum())]
-            per_bucket = np.cumsum([len(p) // 4 for p in parts[3]])
+            per_bucket = np.cumsum([len(p) // 4 for p in parts[4]])
             texts = [p.tobytes() for p in np.split(flat, ends[per_bucket[:-1] - 1])] if len(buckets) else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array(buckets), *(pa.array(p, pa.binary()) for p in (*parts, texts))],
-                names=["bucket", "anchors", "docs", "starts", "sizes", "words"],
+                names=["bucket", "anchors", "docs", "rows", "starts", "sizes", "words"],
             )
 
     return run
@@ -182,6 +185,7 @@ def _shared_passages(folder: str, window: int, bits: int):
 def _match(window: int):
     def run(table: pa.Table) -> pa.Table:
         anchors, docs = _joined(table["anchors"], np.uint64), _joined(table["docs"], np.int64)
+        rows = _joined(table["rows"], np.int64).tolist()
         starts, sizes = _joined(table["starts"], np.int32), _joined(table["sizes"], np.int32)
         words, ends = _joined(table["words"], np.uint32), np.cumsum(sizes)
         found: list[tuple[int, int, int]] = []
@@ -202,31 +206,31 @@ def _match(window: int):
             done = None
             for i in whole:
                 if done is not None and i + 1 - window <= done[2] - start:
-                    done = (key, done[1], start + i + 1)
+                    done = (rows[k], done[1], start + i + 1)
                 else:
                     if done:
                         found.append(done)
-                    done = (key, start + i + 1 - window, start + i + 1)
+                    done = (rows[k], start + i + 1 - window, start + i + 1)
             if done:
                 found.append(done)
         columns = list(zip(*found, strict=True)) or [[]] * 3
-        return pa.table({name: pa.array(c, t) for name, c, t in zip(("doc_id", "start", "end"), columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)})
+        return pa.table({name: pa.array(c, t) for name, c, t in zip((ROW_KEY, "start", "end"), columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)})
 
     return run
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Spans of words (doc_id, start, end) of ``docs`` (doc_id, text) that a document with a smaller doc_id holds too.
+    """Spans of words (ROW_KEY, start, end) of ``docs`` (doc_id, text, ROW_KEY) that a smaller doc_id's text holds too.
 
     Spans may overlap; together they cover exactly the words in repeated windows.  Words other than those of the anchor
     are compared by 32 bits of their hashes each.
     """
     bits = max(4, (bucket_count(docs, 4 << 20) - 1).bit_length())
-    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", ROW_KEY)
     folder = mounted(scratch_folder(docs.sparkSession, "shared-anchors"))
     anchors = rows.mapInArrow(_all_anchors(window, bits), _ANCHORS)
-    stored(anchors.groupBy("bucket").applyInArrow(_shared(folder), "shared long"), "shared-anchor-counts")
-    passages = rows.mapInArrow(_shared_passages(folder, window, bits), _PASSAGES)
+    written = stored(anchors.groupBy("bucket").applyInArrow(_shared(folder), "shared long"), "shared-anchor-counts").count()
+    passages = rows.mapInArrow(_shared_passages(HashTable(folder, bits, written), window), _PASSAGES)
     return passages.groupBy("bucket").applyInArrow(_match(window), _SPANS)
 
 
@@ -251,15 +255,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each document of ``docs`` (doc_id, text) without the words of windows that start in an earlier document.
 
     Returns doc_id, n_words, n_removed and text, the words that stay joined by single spaces.  Windows are judged on
-    the texts as given.  Null texts have no words.  Rows without a doc_id have no place in the order: they stay whole
-    and remove nothing.  Rows that repeat a doc_id are one document for this purpose.
+    the texts as given.  Null, empty and short texts have no windows.  Rows without a doc_id have no place in the order:
+    they stay whole and remove nothing.  Rows that share a doc_id remove nothing from each other, and each loses its own
+    words only.  Other columns are ignored; an empty table gives an empty result.
     """
-    spans = stored(repeated_spans(docs, window), "repeated-spans").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(_remove, _KEPT)
+    rows = with_row_keys(docs)
+    spans = stored(repeated_spans(rows, window), "repeated-spans").groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", ROW_KEY).join(spans, ROW_KEY, "left")
+    return found.select("doc_id", "text", "spans").mapInArrow(_remove, _KEPT)
 
 
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder without repeated passages, the remaining words as a digest."""
-    kept = remove_repeats(documents(spark, folder))
+    kept = remove_repeats(with_file_keys(documents(spark, folder)))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

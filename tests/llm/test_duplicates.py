@@ -124,3 +124,17 @@ def test_repeated_passages_match_all_windows(spark):
         k: (*v[:2], hashlib.sha256(v[2].encode()).hexdigest()) for k, v in expected.items()
     }
     assert remove_repeats(table(spark, [])).count() == 0
+
+
+def test_nothing_is_removed_from_short_or_unrelated_texts(spark):
+    long = [" ".join(f"{name}{k}" for k in range(size)) for name, size in (("a", 13), ("b", 20))]
+    for texts in (long, ["a b", "a b"], ["", None]):
+        kept = remove_repeats(table(spark, list(enumerate(texts)))).collect()
+        assert sorted((r.doc_id, r.n_removed, r.text) for r in kept) == [(k, 0, text or "") for k, text in enumerate(texts)]
+
+
+def test_texts_with_one_doc_id_lose_only_their_own_repeats(spark):
+    first, own, other = (" ".join(f"{name}{k}" for k in range(15)) for name in "abc")
+    rows = [(1, first), (2, f"{first} x"), (2, f"{own} {other}"), (2, own), (None, first)]
+    kept = sorted((r.doc_id or 0, r.n_removed, r.text) for r in remove_repeats(table(spark, rows)).collect())
+    assert kept == sorted([(0, 0, first), (1, 0, first), (2, 15, "x"), (2, 0, f"{own} {other}"), (2, 0, own)])
