@@ -1,16 +1,16 @@
 """Probe logs: node folders of CSV files bound by header name, typed probe tables and value audits.
 
-On disk each node writes ``<root>/<node>/log_record/<probe>.csv`` with a header line; files may order their
-columns differently, so columns are bound by the header of their own file, never by position.  The result has
-the same shape as the ``node_tx_probes`` / ``node_block_probes`` tables: node, probe, line_no (file order,
-header = line 1) and the probe columns as text.
+On disk each node writes ``<root>/<node>/log_record/<probe>.csv`` with a header line, or several such files,
+``<probe>.<anything>.csv``.  Files may order their columns differently, so columns are bound by the header of their
+own file, never by position.  The result has the same shape as the ``node_tx_probes`` / ``node_block_probes`` tables:
+node, probe, line_no (file order, header = line 1) and the probe columns as text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockscope.functions.columns import (
@@ -53,62 +53,74 @@ HEADER_ALIASES = {"in/outFlag": "flag", "start_time": "measure_time", "write_dur
                   "exec_time": "duration"}
 
 
+# One value after a comma: in quotes, where two quotes mean one and a line cut short may end, or plain up to the next comma.
+_CSV_VALUE = r',(?:"([^"]*+(?:""[^"]*+)*+)(?:"|$)|([^,]*+))'
+
+
+def csv_values(line: Column) -> Column:
+    """The values of one CSV line as an array of text, without their quotes."""
+    line = F.concat(F.lit(","), line)
+    quoted = F.regexp_extract_all(line, F.lit(_CSV_VALUE), F.lit(1))
+    plain = F.regexp_extract_all(line, F.lit(_CSV_VALUE), F.lit(2))
+    return F.zip_with(quoted, plain, lambda q, v: F.when(q == "", v).otherwise(F.replace(q, F.lit('""'), F.lit('"'))))
+
+
 def read_probe_csv(spark: SparkSession, root: str, probes: Iterable[str] | None = None,
-                   nodes: Iterable[str] | None = None) -> DataFrame:
+                   nodes: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
     """Read the chosen probes of the chosen nodes (default: all) into probe rows.
 
+    Values may be quoted; columns that aren't known are ignored, and missing or empty values are NULL.  Blank lines give
+    no row but count in line_no.  ``with_file`` adds the file's name, which tells several files of a probe apart.
+
     One text scan with file metadata; a small aggregate per (file, split) gives each split's line count and
-    first line (the header of split 0); offsets from a window over those few rows give exact line numbers;
-    each line is split and zipped with its own file's header into a map, and columns are read from the map
-    by name."""
-    probes = list(probes or PROBE_COLUMNS)
+    first line (the header of split 0); offsets from a window over those few rows give exact line numbers.  Each file's
+    header is read once, into the place of every column among its values."""
     node_glob = "{" + ",".join(nodes) + "}" if nodes else "*"
-    probe_glob = "{" + ",".join(probes) + "}"
-    raw = (spark.read.text(f"{root.rstrip('/')}/{node_glob}/log_record/{probe_glob}.csv")
+    probe_glob = "{" + ",".join(probes or PROBE_COLUMNS) + "}"
+    raw = (spark.read.text(f"{root.rstrip('/')}/{node_glob}/log_record/{probe_glob}{{.csv,.*.csv}}")
            .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("_line")))
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0"),
                                                  F.min_by("_line", "_mid").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-              .withColumn("_header", F.max(F.when(F.col("_block") == 0, F.col("_first"))).over(
-                  Window.partitionBy("_path"))))
-    lines = (raw.join(splits.select("_path", "_block", "_offset", "_mid0", "_header"), ["_path", "_block"])
-             .withColumn("line_no", F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1)
-             .where(F.col("line_no") > 1))
+    header = F.max(F.when(F.col("_block") == 0, F.col("_first"))).over(Window.partitionBy("_path"))
 
     def common_name(h):
-        h = F.trim(h)
-        expr = h
+        expr = F.trim(h)
         for alias, common in HEADER_ALIASES.items():
-            expr = F.when(h == alias, F.lit(common)).otherwise(expr)
+            expr = F.when(F.trim(h) == alias, F.lit(common)).otherwise(expr)
         return expr
 
-    names = F.transform(F.split(F.col("_header"), ","), common_name)
-    values = F.transform(F.split(F.col("_line"), ","), lambda v: F.trim(v))
-    bound = lines.withColumn("_m", F.map_from_arrays(
-        names, F.transform(names, lambda _, i: F.get(values, i))))  # NULL where a line is cut short
+    wanted = TEXT_COLUMNS + LONG_COLUMNS
+    splits = (splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn("_names", F.transform(csv_values(header), common_name))
+              .withColumn("_at", F.struct(*[(F.array_position("_names", c) - 1).cast("int").alias(c) for c in wanted])))
+    lines = (raw.join(splits.select("_path", "_block", "_offset", "_mid0", "_at"), ["_path", "_block"])
+             .withColumn("line_no", F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1)
+             .where((F.col("line_no") > 1) & (F.col("_line") != "")))
+    bound = lines.withColumn("_values", csv_values(F.col("_line")))
     parts = F.split(F.col("_path"), "/")
 
-    def field(name: str) -> F.Column:
-        v = F.try_element_at(F.col("_m"), F.lit(name))
+    def field(name: str) -> Column:
+        v = F.get("_values", F.col(f"_at.{name}"))  # NULL where the column is missing or the line is cut short
         return F.when(v != "", v)
 
     return bound.select(
         F.element_at(parts, -3).alias("node"),
-        F.regexp_replace(F.element_at(parts, -1), r"\.csv$", "").alias("probe"),
+        F.split(F.element_at(parts, -1), r"\.")[0].alias("probe"),
         "line_no",
         *[field(c).alias(c) for c in TEXT_COLUMNS],
-        *[field(c).try_cast("long").alias(c) for c in LONG_COLUMNS])
+        *[field(c).try_cast("long").alias(c) for c in LONG_COLUMNS],
+        *([F.element_at(parts, -1).alias("file")] if with_file else []))
 
 
 #: Text columns whose values are parsed and can fail to.
 PARSED_COLUMNS = ["measure_time", "end_time", "duration"]
 
 
-def typed_probe_rows(probe_rows: DataFrame) -> DataFrame:
-    """Typed probe rows: parsed times, seconds, '0x' hex, ``seq`` = file order and the names of written
-    values that failed to parse (``bad_fields``, in column order)."""
+def typed_probe_rows(probe_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed probe rows: the columns ``keep``, parsed times, seconds, '0x' hex, ``seq`` = file order and the names of
+    written values that failed to parse (``bad_fields``, in column order)."""
     cols = set(probe_rows.columns)
 
     def c(name, cast=None):
@@ -121,7 +133,7 @@ def typed_probe_rows(probe_rows: DataFrame) -> DataFrame:
     bad = F.filter(F.array(*[F.when(c(n).isNotNull() & parsed.isNull(), F.lit(n)) for n, parsed in checks]),
                    lambda x: x.isNotNull())
     return probe_rows.select(
-        "node", "probe", F.col("line_no").alias("seq"),
+        *keep, "node", "probe", F.col("line_no").alias("seq"),
         parse_time(c("measure_time")).alias("measure_time"), parse_time(c("end_time")).alias("end_time"),
         prefix_hex(c("tx_hash")).alias("tx_hash"), c("block_height", "long").alias("block_height"),
         prefix_hex(c("block_hash")).alias("block_hash"), prefix_hex(c("block_txsroot")).alias("block_txsroot"),
