@@ -1,4 +1,4 @@
-"""Receipt status codes and their names, as the chain's protocol v2 client reports them."""
+"""Receipt status codes and their names, as the chain's clients for protocol v2 and v3 report them."""
 
 from __future__ import annotations
 
@@ -49,10 +49,58 @@ V2_STATUS_NAMES = {
 }
 
 
-def v2_status_name(code: str | Column) -> Column:
-    """Name of a v2 status code as a literal map lookup (no join); unknown codes give NULL."""
+# Protocol v3 transaction status code -> name, in code order; v3 gives many codes another meaning than v2.
+V3_STATUS_NAMES = {
+    0: "OK",
+    1: "Unknown",
+    2: "OutOfGasLimit",
+    7: "NotEnoughCash",
+    10: "BadInstruction",
+    11: "BadJumpDestination",
+    12: "OutOfGas",
+    13: "OutOfStack",
+    14: "StackUnderflow",
+    15: "PrecompiledError",
+    16: "RevertInstruction",
+    17: "ContractAddressAlreadyUsed",
+    18: "PermissionDenied",
+    19: "CallAddressError",
+    20: "GasOverflow",
+    21: "ContractFrozen",
+    22: "AccountFrozen",
+    23: "AccountAbolished",
+    24: "ContractAbolished",
+    32: "WASMValidationFailure",
+    33: "WASMArgumentOutOfRange",
+    34: "WASMUnreachableInstruction",
+    35: "WASMTrap",
+    10000: "NonceCheckFail",
+    10001: "BlockLimitCheckFail",
+    10002: "TxPoolIsFull",
+    10003: "Malform",
+    10004: "AlreadyInTxPool",
+    10005: "TxAlreadyInChain",
+    10006: "InvalidChainId",
+    10007: "InvalidGroupId",
+    10008: "InvalidSignature",
+    10009: "RequestNotBelongToTheGroup",
+    10010: "TransactionPoolTimeout",
+}
+
+
+def _name_of(code: str | Column, names: dict[int, str]) -> Column:
     pairs = []
-    for k, v in V2_STATUS_NAMES.items():
+    for k, v in names.items():
         pairs += [F.lit(k).cast("long"), F.lit(v)]
     code = F.col(code) if isinstance(code, str) else code
     return F.try_element_at(F.create_map(*pairs), code.cast("long"))
+
+
+def v2_status_name(code: str | Column) -> Column:
+    """Name of a v2 status code as a literal map lookup (no join); unknown codes give NULL."""
+    return _name_of(code, V2_STATUS_NAMES)
+
+
+def v3_status_name(code: str | Column) -> Column:
+    """Name of a v3 status code; unknown codes give 'Unknown error code'."""
+    return F.coalesce(_name_of(code, V3_STATUS_NAMES), F.lit("Unknown error code"))

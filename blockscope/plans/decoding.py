@@ -9,6 +9,7 @@ selector extraction, filters, aggregates) is Spark SQL.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import uuid
@@ -105,6 +106,23 @@ def abi_registry_view(registry: DataFrame) -> DataFrame:
                            "anonymous", "collision")
 
 
+@F.pandas_udf(T.StringType())
+def _sm3_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: "0x" + hashlib.new("sm3", text.encode()).hexdigest())
+
+
+def signature_hashes(registry: DataFrame) -> DataFrame:
+    """Identifier of each function (4 bytes) and event (32 bytes) on Keccak-256 chains and on SM3 chains, and whether
+    another signature of the same ABI and kind has the same SM3 identifier.  An entry repeated in an ABI counts once."""
+    entries = registry.groupBy("abi_id", "kind", "signature").agg(
+        F.min("contract_name").alias("contract_name"), F.min(F.coalesce("selector", "topic")).alias("keccak_id"))
+    size = F.when(F.col("kind") == "function", 10).otherwise(66)
+    entries = entries.withColumn("_sm3", _sm3_udf("signature")).withColumn("sm3_id", F.substring("_sm3", F.lit(1), size))
+    same = Window.partitionBy("abi_id", "kind", "sm3_id")
+    return entries.select("abi_id", "kind", "signature", "contract_name", "keccak_id", "sm3_id",
+                          (F.count("*").over(same) > 1).alias("sm3_collision"))
+
+
 def _contracts(registry: DataFrame) -> DataFrame:
     """Deployed address -> (abi_id, contract_name); ABI copies without an address are not attached."""
     return registry.where(F.col("address").isNotNull()).select("address", "abi_id", "contract_name").distinct()
@@ -336,6 +354,7 @@ def _logs(spark, folder):
 
 
 def abi_registry_job(spark, folder): return abi_registry_view(_registry(spark, folder))
+def signature_hashes_job(spark, folder): return signature_hashes(_registry(spark, folder))
 def decode_calls_job(spark, folder): return _calls(spark, folder).drop("output_types")
 
 

@@ -19,7 +19,7 @@ from blockscope.functions.columns import (
     parse_time,
     seconds,
 )
-from blockscope.functions.status_codes import v2_status_name
+from blockscope.functions.status_codes import v2_status_name, v3_status_name
 from blockscope.plans import probe_metrics as pm
 from blockscope.session import scratch_path
 from blockscope.sources import ledger
@@ -139,6 +139,12 @@ def receipt_status(rcpts: DataFrame) -> DataFrame:
                         F.coalesce(F.col("status") == 0, F.lit(False)).alias("success"))
 
 
+def status_names_by_protocol(rcpts: DataFrame) -> DataFrame:
+    """Per status code that occurs, its receipts and what it means under protocol v2 and v3."""
+    counts = rcpts.where(F.col("status").isNotNull()).groupBy(F.col("status").alias("code")).agg(F.count(F.lit(1)).alias("receipts"))
+    return counts.select("code", "receipts", v2_status_name("code").alias("v2_name"), v3_status_name("code").alias("v3_name"))
+
+
 def transaction_totals(rcpts: DataFrame) -> DataFrame:
     return rcpts.agg(F.max("block_number").alias("block_number"), F.count(F.lit(1)).alias("tx_total"),
                      F.count_if(F.col("status") != 0).alias("failed_total"))
@@ -325,6 +331,7 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receipt_status_job(spark, folder): return receipt_status(_outcomes(spark, folder))
+def status_names_by_protocol_job(spark, folder): return status_names_by_protocol(_outcomes(spark, folder))
 def transaction_totals_job(spark, folder): return transaction_totals(_outcomes(spark, folder))
 def identifier_audit_job(spark, folder): return identifier_audit(_replies(spark, folder))
 
