@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockscope.functions.status_codes import v2_status_name
+from blockscope.operators.relational import maybe_broadcast
 from blockscope.session import scratch_path
 from blockscope.sources import client_logs as cl
 from blockscope.sources import ledger
@@ -102,6 +103,7 @@ def attribute_contracts(rcpts: DataFrame, deploys: DataFrame) -> DataFrame:
     """Per receipt, the called or created address and its contract name and deployment details."""
     target = F.when(ledger.is_deploy(F.col("to_address")), F.col("contract_address")).otherwise(F.col("to_address"))
     r = rcpts.select("tx_hash", target.alias("target"), "status")
+    deploys = maybe_broadcast(deploys)  # few, and a busy contract has very many receipts
     return (r.join(deploys, r["target"] == deploys["address"], "left")
             .select("tx_hash", "target", "contract_name", "deployed_at", "deploy_block", "status"))
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscope.plans import probe_metrics as pm
-from blockscope.plans.keyed_tables import merge_kv_writes, read_kv_store
+from blockscope.plans.keyed_tables import kv_latest, merge_kv_writes, read_kv_store
 from blockscope.session import scratch_path
 from blockscope.sources import ledger
 from blockscope.sources.probes import PARSED_COLUMNS, probe_value_audit, typed_probe_rows
-from blockscope.sources.snapshots import add_run, read_runs, unseen
+from blockscope.sources.snapshots import add_run, compact_runs, read_runs, unseen
 from blockscope.sources.tables import read_table, write_table
 
 
@@ -117,10 +117,32 @@ def keyed_table_merge(spark: SparkSession, writes: DataFrame, store: str) -> Dat
 
 def merge_report(spark: SparkSession, store: str) -> DataFrame:
     """Keys inserted and updated by each run that changed the stored table."""
-    return read_runs(spark, store).groupBy("run").agg(F.count_if("is_new").alias("inserted"),
+    return read_runs(spark, store, as_written=True).groupBy("run").agg(F.count_if("is_new").alias("inserted"),
                                                       F.count_if(~F.col("is_new")).alias("updated"))
 
 
+# ---------------------------------------------------------------------------------------------------------
+# Compaction: reads after it touch one folder, however many runs were merged before
+# ---------------------------------------------------------------------------------------------------------
+
+def compact_ledger_store(spark: SparkSession, store: str) -> None:
+    """Fold the runs of a store filled by :func:`ledger_incremental_merge` into the current row of each hash."""
+    for name, key in LEDGER_KEYS.items():
+        compact_runs(spark, os.path.join(store, name), lambda rows, key=key: _latest_fetch(rows, key))
+    compact_runs(spark, os.path.join(store, "applied"), DataFrame.distinct)
+
+
+def compact_kv_store(spark: SparkSession, store: str) -> None:
+    """Fold the runs of a store filled by :func:`keyed_table_merge` into the current row of each key."""
+    compact_runs(spark, store, lambda rows: kv_latest(rows).drop("writes").withColumn("is_new", F.lit(False)))
+
+
+def compact_row_stores(spark: SparkSession, roots: list[str]) -> None:
+    """Gather the runs of tables whose rows are all kept, such as parsed client lines or the log of chain changes."""
+    for root in roots:
+        compact_runs(spark, root)
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------------------

@@ -117,3 +117,38 @@ def test_client_logs_read_twice_are_stored_once(spark, sf001):
     assert_same_rows(out, cq.cl.parse_client_lines(lines).collect())
     timing = snapshots.read_runs(spark, os.path.join(store, "timing"))
     assert timing.count() == out.where("kind = 'timing'").count() > 0
+
+
+def test_compacted_stores_hold_the_same_rows(spark):
+    writes = spark.createDataFrame(
+        [("t", f"k{n % 5}", f"v{n}", n // 3, n % 3) for n in range(30)] + [("u", "k", "", 1, 1)],
+        "table_name string, key string, value string, block_number long, tx_index long")
+    expected = sorted(map(tuple, ingest.keyed_table_merge(spark, writes, new_store()).collect()))
+    store = new_store()
+    for number in range(4):
+        ingest.keyed_table_merge(spark, writes.where(f"(block_number * 7 + tx_index) % 4 = {number}"), store)
+        if number == 2:
+            with pytest.raises(Stopped):
+                def stop(rows):
+                    raise Stopped
+                snapshots.compact_runs(spark, store, stop)
+            os.makedirs(os.path.join(store, "folded=2-0"))  # what a stop while writing leaves
+            ingest.compact_kv_store(spark, store)
+            assert snapshots.read_runs(spark, store).count() == 6
+    assert sorted(map(tuple, kt.read_kv_store(spark, store).collect())) == expected
+    assert snapshots.compact_runs(spark, store) == 3 and snapshots.compact_runs(spark, store) is None
+    assert sorted(map(tuple, kt.read_kv_store(spark, store).collect())) == expected
+    report = {r.run: (r.inserted, r.updated) for r in ingest.merge_report(spark, store).collect()}
+    assert sum(inserted for inserted, _ in report.values()) == 6 and set(report) <= {0, 1, 2, 3}
+
+
+def test_gathered_rows_are_added_to(spark):
+    root = new_store()
+    for number in range(3):
+        snapshots.add_run(spark, root, spark.range(number, number + 1))
+    assert snapshots.compact_runs(spark, root) == 2
+    assert snapshots.add_run(spark, root, spark.range(5, 6)) == 3
+    assert sorted((r.id, r.run) for r in snapshots.read_runs(spark, root).collect()) == [(0, 2), (1, 2), (2, 2), (5, 3)]
+    assert [r.id for r in snapshots.read_runs(spark, root, last_only=True).collect()] == [5]
+    assert snapshots.compact_runs(spark, root) == 3
+    assert sorted(r.id for r in snapshots.read_runs(spark, root).collect()) == [0, 1, 2, 5]
