@@ -20,6 +20,21 @@ def test_recent_tps_stream_equals_batch(spark, sf001):
     assert_same_rows(stream.select("node", "tail_rows", "tps"), batch.collect())
 
 
+def test_recent_tps_goes_on_after_a_stop(spark):
+    """Wherever the input is cut, and also when a batch is repeated or a stop left its output incomplete."""
+    lines = [("n1", k, f"2026-03-02 00:{k // 60:02}:{k % 60:02}") for k in range(700)] + [("n2", 5, "N/A"), ("n2", 6, None), ("n3", 1, "N/A")]
+    rows = spark.createDataFrame([("transaction_pool_input_throughput", *line) for line in lines], "probe string, node string, line_no long, measure_time string")
+    for cuts in ([700], [0, 3, 650, 700], [600, 601, 700]):
+        root, start = tempfile.mkdtemp(prefix="t-tails-"), -1
+        for number, end in enumerate(cuts):
+            part = rows.where((F.col("line_no") > start) & (F.col("line_no") <= end))
+            os.makedirs(os.path.join(root, f"run={number}"))  # no success mark: a stopped batch
+            for _ in range(2):
+                sj.keep_tails(root)(part, number)
+            start = end
+        assert sorted(map(tuple, sj.recent_tps(spark, root).collect())) == [("n1", 500, 1.0), ("n2", 2, 0.0), ("n3", 0, 0.0)]
+
+
 def test_chain_counters_stream_equals_batch(spark, sf001):
     got = sj.stream_chain_counters_job(spark, sf001, base=tempfile.mkdtemp(prefix="t-cc-")).collect()
     b = ledger.blocks(spark.read.parquet(os.path.join(sf001, "ledger_replies.parquet")))
