@@ -66,8 +66,14 @@ def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def input_bytes(df: DataFrame) -> int:
-    """The planner's size estimate of ``df``; for a Parquet scan, the size of its files.  Runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The planner's size estimate of ``df``; for a Parquet scan, the size of its files.  Runs no job.
+
+    A join counts as its inputs together; the planner alone would take the product of their sizes."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    size, leaves = int(str(plan.stats().sizeInBytes())), plan.collectLeaves()
+    if leaves.size() > 1:
+        size = min(size, sum(int(str(leaves.apply(k).stats().sizeInBytes())) for k in range(leaves.size())))
+    return size
 
 
 def bucket_count(df: DataFrame, bytes_each: int = 8 << 20) -> int:
