@@ -52,7 +52,8 @@ def with_file_keys(docs: DataFrame) -> DataFrame:
     """
     placed = docs.withColumns({"file__": F.xxhash64("_metadata.file_path"), "row__": F.col("_metadata.row_index")})
     files = sorted(row[0] for row in placed.select("file__").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)), strict=True)), "file__ long, number__ long")
+    numbered = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)), strict=True)), "file__ long, number__ long")
+    numbers = stored(numbered, "file-numbers")  # as a file, its size is known to the planner
     keyed = placed.join(F.broadcast(numbers), "file__").withColumn(ROW_KEY, F.shiftleft("number__", 40) + F.col("row__"))
     return keyed.select(*docs.columns, ROW_KEY)
 
