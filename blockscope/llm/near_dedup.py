@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys, without_rows
 from blockscope.llm.components import connected_components
 from blockscope.llm.words import hashed_words, mix, windows
+from blockscope.operators.relational import maybe_broadcast
 
 HASHES, BAND_ROWS, BITS = 128, 5, 2
 _BANDS = HASHES // BAND_ROWS
@@ -119,6 +120,15 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids`` (doc_id), taken out of all texts in one pass and stored.
+
+    The ids are stored first, so that the planner knows their size: where it allows a broadcast, no other text is
+    shuffled to find them."""
+    wanted = maybe_broadcast(stored(ids.distinct(), "wanted-texts"))
+    return stored(texts.join(wanted, "doc_id", "left_semi"), "taken-texts")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -206,7 +216,7 @@ def _links_across(members: DataFrame, groups: DataFrame, texts: DataFrame, size:
 
     rows = dealt(placed.where("group_id <> main"), True, "asking", "telling").unionByName(dealt(placed, False, "telling", "asking"))
     task = F.pmod("unit", F.lit(placed.count() // BLOCK + 1))
-    compared = rows.join(texts, "doc_id").groupBy(task).applyInArrow(_compare_blocks(size, percent), "a long, b long")
+    compared = rows.join(_texts_of(placed.select("doc_id"), texts), "doc_id").groupBy(task).applyInArrow(_compare_blocks(size, percent), "a long, b long")
     return stored(compared, "bridges")
 
 
@@ -230,8 +240,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
     members = stored(members.join(shared, "band").select("band", "doc_id", "b"), "shared-bands")
     tried = members.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
-    best = _candidates(tried, distinct, percent).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    links = _linked(best, texts, shingle_words, percent)
+    best = stored(_candidates(tried, distinct, percent).groupBy("a").agg(F.max_by("b", "estimate").alias("b")), "candidates")
+    compared = best.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = _linked(best, _texts_of(compared, texts), shingle_words, percent)
     groups = stored(connected_components(links), "near-groups")
 
     more = _links_across(members, groups, texts, shingle_words, percent)
