@@ -79,6 +79,13 @@ def current_config(changes: DataFrame) -> DataFrame:
                        F.col("_c.block_number").alias("block_number"))
 
 
+def config_settings(changes: DataFrame) -> DataFrame:
+    """Each value that a configuration key was given, trimmed, with its block; the last one within a block counts."""
+    c = changes.where((F.col("kind") == "config") & (F.col("op") == "set") & F.col("config_key").isNotNull())
+    last = c.groupBy("config_key", "block_number").agg(F.max_by(F.struct("config_value"), _order()).alias("_c"))
+    return last.select("config_key", "block_number", _strip_ws(F.col("_c.config_value")).alias("value"))
+
+
 def chain_state(changes: DataFrame) -> DataFrame:
     """All current state in one table: (state, subject, item, since_block)."""
     perm = current_permissions(changes).select(F.lit("permission").alias("state"), F.col("table_name").alias("subject"),
