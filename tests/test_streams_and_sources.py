@@ -42,6 +42,15 @@ def test_chain_counters_stream_equals_batch(spark, sf001):
     assert_same_rows(spark.createDataFrame(got), exp)
 
 
+def test_streams_read_tables_of_several_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="t-parts-")
+    for name in ("ledger_replies", "node_tx_probes"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (sj.stream_chain_counters_job, sj.stream_recent_tps_job):
+        expected = job(spark, sf001).collect()
+        assert expected and sorted(job(spark, folder).collect()) == sorted(expected)
+
+
 def test_tx_delay_stream_equals_bounded_batch(spark, sf001):
     got = sj.stream_tx_delay_job(spark, sf001, base=tempfile.mkdtemp(prefix="t-td-"))
     tx = pm._tx(spark, sf001)
