@@ -9,6 +9,8 @@ import pyarrow as pa
 from blockscope.llm.hard_negatives import hard_negatives
 from blockscope.llm.neighbour_graphs import NeighbourGraph, nearest_by_cosine
 from blockscope.llm.periodic_runs import collapse_runs, find_runs, run_report
+from blockscope.llm.sharded_search import narrowed
+from blockscope.llm.vector_search import nearest
 from blockscope.llm.words import hashed_words
 
 VECTORS = "vec_id long, embedding array<double>, label int, score string"
@@ -118,3 +120,17 @@ def test_hard_negatives_match_all_pairs(spark):
     found = [tuple(r) for r in hard_negatives(table, table.where("vec_id % 50 = 0")).collect()]
     assert set(found) == expected and len(found) == len(expected) > 10
     assert hard_negatives(table.limit(0), table).count() == 0
+
+
+def test_no_trees_pass_the_driver(spark):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(id % 7, -id, 3L) AS vector")
+    found = nearest(vectors, vectors.where("vec_id % 50 = 0"))
+    assert found.count() == 30 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_are_sent_in_the_smallest_type(spark):
+    for most, kind in ((2**15 - 1, "smallint"), (2**15, "int"), (2**31, "bigint"), (2**63 - 1, "bigint")):
+        rows = narrowed(spark.createDataFrame([([1, -most],), ([most],)], "vector array<long>"), "vector")
+        assert rows.schema["vector"].dataType.elementType.simpleString() == kind
+        assert sorted(r.vector for r in rows.collect()) == [[1, -most], [most]]
+    assert narrowed(rows.limit(0), "vector").count() == 0
