@@ -2,24 +2,26 @@
 
 Whole-number vectors are packed into R-trees, one for each shard, by sort-tile-recursive packing: sorted by label, then
 cut into tiles by the coordinates that vary most.  A node's bounding box gives, for each coordinate, an interval of its
-product with the anchor's, and their sums bound all scores in the box.  The nodes wait in a queue, highest bound first.
-A box is left out when its scores lie outside the wanted window, strictly below the worst kept score, or when its
-labels can't match.
+product with the anchor's, and their sums bound all scores in the box.  Anchors go down a tree together and meet its
+leaves with the highest bounds first.  A box is left out when its scores lie outside the wanted window, strictly below
+the worst kept score, or when its labels can't match.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockscope.llm.common import stored
-from blockscope.llm.sharded_search import build_shards, matrix, search_shards, usable_vectors
+from blockscope.llm.sharded_search import LOWEST, Best, build_shards, comparable, exact_type, kth_largest, matrix, narrowed, search_shards
 
 LEAF, FANOUT, TILED = 128, 16, 3
+#: Anchors that are searched together, and leaves compared with them at once: few at first, to know what can be left out.
+TOGETHER, FIRST_LEAVES, LEAVES = 256, 8, 32
+SHARD_BYTES = 16 << 20
+HIGHEST = np.iinfo(np.int64).max
 _FOUND = "anchor_id long, number int, vec_id long, score long"
 
 
@@ -38,7 +40,7 @@ class BoxTree:
     """Vectors by leaf, and for each node its box, its range of labels, and its children or (in a leaf) its rows."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        axes = np.argsort(-vectors.astype(float).std(axis=0), kind="stable")[:TILED].tolist()
+        axes = np.argsort(-vectors.std(axis=0, dtype=np.float32), kind="stable")[:TILED].tolist()
         order = np.lexsort((ids, labels))
         groups, start = [], 0
         for end in [*(np.flatnonzero(np.diff(labels[order])) + 1), len(order)]:
@@ -63,75 +65,109 @@ class BoxTree:
             below += len(low)
         self.low, self.high, self.first, self.last, self.start, self.end = (np.concatenate(part) for part in zip(*levels, strict=True))
 
-    def bounds(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def typed(self, kind: type) -> np.ndarray:
+        """The vectors as ``kind``, converted once."""
+        if self.vectors.dtype != kind:
+            self.vectors = self.vectors.astype(kind)
+        return self.vectors
+
+    def bounds(self, asked: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest product that each vector of ``asked`` can have in each node's box."""
         up, down = np.maximum(asked, 0), np.minimum(asked, 0)
-        low, high = self.low.T.astype(asked.dtype), self.high.T.astype(asked.dtype)
+        low, high = self.low[nodes].T.astype(asked.dtype), self.high[nodes].T.astype(asked.dtype)
         return up @ low + down @ high, up @ high + down @ low
 
 
 def _best_first(
-    tree: BoxTree, vectors: np.ndarray, vector: np.ndarray, label: int, key: int, same: bool, least: np.ndarray, most: np.ndarray,
-    wanted: list[tuple[float, float]], k: int,
-) -> list[list[tuple[int, int]]]:
-    """For each wanted window of scores, the ``k`` best (score, id) of the anchor's label or of the others."""
-    best: list[list[tuple[int, int]]] = [[] for _ in wanted]
-    floors = [low for low, _ in wanted]
-    waiting = [(-most[-1], len(most) - 1)]
-    while waiting:
-        bound, node = heapq.heappop(waiting)
-        if -bound < min(floors):
+    tree: BoxTree, vectors: np.ndarray, asked: np.ndarray, labels: np.ndarray, keys: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray, k: int
+) -> Best:
+    """The ``k`` best rows of each anchor's label, or of the others, for each of its windows of scores.
+
+    ``low`` and ``high`` have a row for each anchor and a column for each window.  Anchors go down the tree together."""
+    count, windows = low.shape
+    best = Best(count * windows, k)
+    floors = low.copy()
+
+    def wanted(nodes: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        first, last, own = tree.first[nodes], tree.last[nodes], labels[:, None]
+        fits = (first <= own) & (own <= last) if same else (first != own) | (last != own)
+        return fits & (most >= floors.min(axis=1)[:, None]) & (least <= high.max(axis=1)[:, None])
+
+    nodes = np.array([len(tree.start) - 1])
+    while True:
+        least, most = tree.bounds(asked, nodes)
+        fits = wanted(nodes, least, most)
+        there = fits.any(axis=0)
+        nodes, least, most, fits = nodes[there], least[:, there], most[:, there], fits[:, there]
+        if not len(nodes) or nodes[0] < tree.leaves:
             break
-        single = tree.first[node] == tree.last[node]
-        if (same and not tree.first[node] <= label <= tree.last[node]) or (not same and single and tree.first[node] == label):
-            continue
-        open_ = [w for w, (_, high) in enumerate(wanted) if -bound >= floors[w] and least[node] <= high]
-        if not open_:
+        nodes = np.concatenate([np.arange(tree.start[node], tree.end[node]) for node in nodes])
+    order = np.argsort(-np.where(fits, most, most.min(initial=0)).max(axis=0, initial=LOWEST), kind="stable")
+    start, step = 0, FIRST_LEAVES
+    while start < len(order):
+        part = order[start : start + step]
+        start, step = start + step, LEAVES
+        part = part[wanted(nodes[part], least[:, part], most[:, part]).any(axis=0)]
+        if not len(part):
             continue
-        start, end = tree.start[node], tree.end[node]
-        if node >= tree.leaves:
-            for child in range(start, end):
-                heapq.heappush(waiting, (-most[child], child))
-            continue
-        scores = vectors[start:end] @ vector
-        fits = (tree.labels[start:end] == label) == same
+        rows = np.concatenate([np.arange(tree.start[node], tree.end[node]) for node in nodes[part]])
+        scores = asked @ vectors[rows].T
+        floor = floors.min(axis=1)
+        if same and floor.min() == LOWEST:
+            usable = (tree.labels[rows] == labels[:, None]) & (tree.ids[rows] != keys[:, None])
+            floor = np.maximum(floor, kth_largest(np.where(usable, scores, LOWEST), k).astype(np.int64))
+        hits = np.flatnonzero(scores >= floor.astype(scores.dtype)[:, None])
+        row, column = np.divmod(hits, len(rows))
+        found, ids = scores.ravel()[hits].astype(np.int64), tree.ids[rows[column]]
+        fits = (tree.labels[rows[column]] == labels[row]) == same
         if same:
-            fits &= tree.ids[start:end] != key
-        for w in open_:
-            found = np.flatnonzero(fits & (scores >= floors[w]) & (scores <= wanted[w][1]))
-            if len(found):
-                own = zip((-scores[found]).tolist(), tree.ids[start + found].tolist(), strict=True)
-                best[w] = heapq.nsmallest(k, [*best[w], *own])
-                if len(best[w]) == k:
-                    floors[w] = -best[w][-1][0]
-    return [[(int(-score), vec_id) for score, vec_id in rows] for rows in best]
+            fits &= ids != keys[row]
+        hit, window = np.nonzero(fits[:, None] & (found[:, None] >= floors[row]) & (found[:, None] <= high[row]))
+        best.add(row[hit] * windows + window, ids[hit], found[hit])
+        floors = np.maximum(low, best.scores[:, -1].reshape(count, windows))
+    return best
 
 
 def _index(table: pa.Table) -> BoxTree:
     return BoxTree(table["vec_id"].to_numpy(), table["label"].to_numpy(), matrix(table["vector"]))
 
 
+def _windows(positives: list[list[int]], percent: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the negatives' scores for each positive's; places without a positive, or with one whose
+    bounds exclude each other, get an empty window."""
+    low = np.full((len(positives), max(map(len, positives))), HIGHEST)
+    high = np.full(low.shape, LOWEST)
+    for row, scores in enumerate(positives):
+        for window, score in enumerate(scores):
+            least, most = -(-percent[0] * score // 100), percent[1] * score // 100
+            if least <= most:
+                low[row, window], high[row, window] = least, most
+    return low, high
+
+
 def _search(k: int, same: bool, percent: tuple[int, int] | None):
     """Search for the positives of anchors, or for the negatives within ``percent`` of each positive's score."""
 
     def search(tree: BoxTree, anchors: pa.RecordBatch) -> pa.RecordBatch:
         asked = matrix(anchors.column(2))
-        largest = int(np.abs(asked).max()) * int(np.abs(tree.vectors).max()) * asked.shape[1]
-        exact = np.float64 if largest < 2**52 else np.int64
-        asked, vectors = asked.astype(exact), tree.vectors.astype(exact)
-        keys, labels = anchors.column(0).to_pylist(), anchors.column(1).to_pylist()
-        wanted = [[(-np.inf, np.inf)]] * len(keys)
+        kind = exact_type(asked, tree.vectors)
+        asked, vectors = asked.astype(kind), tree.typed(kind)
+        keys, labels = anchors.column(0).to_numpy(), anchors.column(1).to_numpy()
         if percent:
-            wanted = [[(-(-percent[0] * score // 100), percent[1] * score // 100) for score in scores] for scores in anchors.column(3).to_pylist()]
-        rows = []
-        for start in range(0, len(keys), 256):
-            least, most = tree.bounds(asked[start : start + 256])
-            for n in range(start, min(start + 256, len(keys))):
-                found = _best_first(tree, vectors, asked[n], labels[n], keys[n], same, least[n - start], most[n - start], wanted[n], k)
-                rows += [(keys[n], number, vec_id, score) for number, best in enumerate(found) for score, vec_id in best]
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
+            low, high = _windows(anchors.column(3).to_pylist(), percent)
+        else:
+            low, high = np.full((len(keys), 1), LOWEST), np.full((len(keys), 1), HIGHEST)
+        order, columns = np.argsort(labels, kind="stable"), []
+        for start in range(0, len(keys), TOGETHER):
+            own = order[start : start + TOGETHER]
+            best = _best_first(tree, vectors, asked[own], labels[own], keys[own], same, low[own], high[own], k)
+            slot, place = np.nonzero(best.scores > LOWEST)
+            anchor, number = np.divmod(slot, low.shape[1])
+            columns.append((keys[own][anchor], number, best.found[slot, place], best.scores[slot, place]))
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor_id", "number", "vec_id", "score"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c), t) for c, t in zip(zip(*columns, strict=True), types, strict=True)], names=["anchor_id", "number", "vec_id", "score"]
+        )
 
     return search
 
@@ -156,15 +192,16 @@ def hard_negatives(
     vector and label, only the smallest ids can be results, so no more of them are indexed.  Empty tables give an empty
     result, and scores must fit a long.
     """
-    usable = usable_vectors(embeddings).where(F.col("label").isNotNull())
+    usable = comparable(embeddings).where(F.col("label").isNotNull())
     usable = usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
     rows = stored(
-        usable.select("vec_id", F.col("row.label").cast("long").alias("label"), F.transform("row.embedding", lambda x: F.floor(x * scale)).alias("vector")),
+        usable.select("vec_id", F.col("row.label").cast("long").alias("label"), F.transform("row.embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")),
         "labelled-vectors",
     )
+    rows = narrowed(rows, "vector")
     place = F.row_number().over(Window.partitionBy("vector", "label").orderBy("vec_id"))
     few = rows.withColumn("place", place).where(F.col("place") <= max(positives + 1, negatives)).drop("place")
-    shards, count = build_shards(stored(few, "distinct-labelled-vectors"), "vector", _index)
+    shards, count = build_shards(stored(few, "distinct-labelled-vectors"), "vector", _index, SHARD_BYTES)
 
     asked = rows.join(anchors.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
     near = stored(_ranked(search_shards(shards, count, asked, "vector", _search(positives, True, None), _FOUND), positives), "positives")
