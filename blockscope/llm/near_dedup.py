@@ -35,6 +35,8 @@ _BAND_FACTORS = mix(np.arange(5001, 5001 + _BANDS * BAND_ROWS, dtype=np.uint64))
 SLACK = 0.22
 #: Documents of one side that a task compares at once.
 BLOCK = 2000
+#: Pairs whose full sets a task holds at once.
+CONFIRMED = 500
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
 _SIGNATURE = ["s0", "s1", "s2", "s3"]
 
@@ -106,7 +108,7 @@ def estimated_similarity(left: str, right: str) -> Column:
 
 def _confirm(size: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, CONFIRMED) for batch in batches for at in range(0, len(batch), CONFIRMED)):
             sets = []
             for column in (2, 3):
                 parts = list(shingle_sets(batch.column(column), size))
@@ -156,8 +158,8 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     owners = [np.repeat(np.arange(len(sets)), [len(one) for one in sets]) for sets in (left, right)]
     common = np.intersect1d(*values)
     total = np.zeros((len(left), len(right)), np.float32)
-    for k in range(0, len(common), 4096):
-        part, there = common[k : k + 4096], []
+    for k in range(0, len(common), 1024):
+        part, there = common[k : k + 1024], []
         for sets, value, owner in zip((left, right), values, owners, strict=True):
             at = np.minimum(np.searchsorted(part, value), len(part) - 1)
             hit = part[at] == value

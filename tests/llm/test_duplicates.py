@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import duckdb
+import pyarrow as pa
 
 from blockscope.llm.exact_dedup import EXACT_DEDUP_SQL, drop_exact_duplicates, exact_duplicates
-from blockscope.llm.near_dedup import drop_near_duplicates, near_duplicates
+from blockscope.llm.near_dedup import _confirm, drop_near_duplicates, near_duplicates
 from blockscope.llm.repeated_passages import remove_repeats
 
 SCHEMA = "doc_id long, text string, n_chars string"
@@ -138,3 +140,20 @@ def test_texts_with_one_doc_id_lose_only_their_own_repeats(spark):
     rows = [(1, first), (2, f"{first} x"), (2, f"{own} {other}"), (2, own), (None, first)]
     kept = sorted((r.doc_id or 0, r.n_removed, r.text) for r in remove_repeats(table(spark, rows)).collect())
     assert kept == sorted([(0, 0, first), (1, 0, first), (2, 15, "x"), (2, 0, f"{own} {other}"), (2, 0, own)])
+
+
+def test_confirming_more_pairs_takes_no_more_memory():
+    texts = [" ".join(f"w{n}x{k}" for k in range(200)) for n in range(1000)]
+
+    def peak(times):
+        ids, column = pa.array(range(1000 * times)), pa.array(texts * times)
+        batch = pa.RecordBatch.from_arrays([ids, ids, column, column], names=["a", "b", "text_a", "text_b"])
+        tracemalloc.start()
+        linked = sum(len(part) for part in _confirm(5, 80)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert linked == 1000 * times
+        return most
+
+    peak(1)  # fills the tables that are kept
+    assert peak(8) < 1.5 * peak(1)
