@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import sys
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscope.session import scratch_path
 
 ROW_KEY = "row_key__"
+Batches = Iterator[pa.RecordBatch]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +82,25 @@ def input_bytes(df: DataFrame) -> int:
     return size
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system; Arrow and the C library keep it for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``work`` for mapInArrow, with the memory that it took given back at the end of each task.
+
+    Python workers outlive their tasks, so what they keep is missing in all later stages."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 def bucket_count(df: DataFrame, bytes_each: int = 8 << 20) -> int:
     """How many hash buckets keep what is gathered from ``df`` small enough for one task each."""
     return max(12, min(1 << 20, input_bytes(df) // bytes_each))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import ROW_KEY, documents, stored, with_row_keys, without_rows
+from blockscope.llm.common import ROW_KEY, documents, releasing, stored, with_row_keys, without_rows
 from blockscope.llm.components import connected_components
 from blockscope.llm.words import hashed_words, mix, windows
 from blockscope.operators.relational import maybe_broadcast
@@ -92,7 +92,7 @@ def _sketches(size: int):
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands", *_SIGNATURE],
                 )
 
-    return sketch
+    return releasing(sketch)
 
 
 def estimated_similarity(left: str, right: str) -> Column:
@@ -119,7 +119,7 @@ def _confirm(size: int, percent: int):
                 linked.append(both > 0 and 100 * both >= percent * (len(one) + len(other) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return confirm
+    return releasing(confirm)
 
 
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:

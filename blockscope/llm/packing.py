@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import bucket_count, documents, file_bytes, stored, vocabulary_file
-from blockscope.llm.token_ids import ids_of_texts
+from blockscope.llm.common import bucket_count, documents, file_bytes, releasing, stored, vocabulary_file
+from blockscope.llm.token_ids import forget_chunks, ids_of_texts
 
 CAPACITY = 4096
 END_ID = 1
@@ -40,8 +40,9 @@ def _cut(vocabulary: bytes, capacity: int):
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+        forget_chunks()
 
-    return cut
+    return releasing(cut)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:

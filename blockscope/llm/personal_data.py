@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.common import documents, stored
+from blockscope.llm.common import documents, releasing, stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words that announce a value of each kind.
@@ -230,7 +230,7 @@ def _mask(accepted: set[int]):
                 columns["n_chars"] = pc.replace_with_mask(columns["n_chars"], where, counts)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return mask
+    return releasing(mask)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -238,7 +238,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     such a column) counted anew.  A first pass over the texts only counts the labelers' answers; a second one finds and
     replaces, so each row is masked by its own spans, whatever its doc_id.  Documents without such data, null texts
     among them, are left as they are."""
-    accepted = accepted_patterns(docs.select(F.lit(0).cast("long").alias("doc_id"), "text").mapInArrow(_find, _FOUND))
+    accepted = accepted_patterns(docs.select(F.lit(0).cast("long").alias("doc_id"), "text").mapInArrow(releasing(_find), _FOUND))
     return docs.mapInArrow(_mask(set(accepted)), docs.schema)
 
 

@@ -99,6 +99,12 @@ class Remembered(dict):
         return value
 
 
+def forget_chunks() -> None:
+    """Drop the remembered ids, which can take over 100 MB of a worker; the tokenizer stays loaded."""
+    for remembered in _KEPT.values():
+        remembered.clear()
+
+
 def ids_of_texts(texts: Iterable[str | None], vocabulary: bytes, keep_space: bool) -> Iterator[bytes]:
     """Ids of each text as little-endian unsigned 32-bit integers, without special tokens; null counts as empty.
     ``keep_space`` tells whether white space is part of this vocabulary's tokens."""

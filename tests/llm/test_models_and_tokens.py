@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -17,10 +18,11 @@ import corpus_pipeline
 from blockscope.llm.byte_pairs import PATTERN, round_trip
 from blockscope.llm.common import file_bytes, scratch_folder, vocabulary_file
 from blockscope.llm.language_model import score_texts
-from blockscope.llm.packing import pack_documents
+from blockscope.llm.packing import _cut, pack_documents
 from blockscope.llm.personal_data import mask_personal_data, personal_data
 from blockscope.llm.quality import drop_low_quality, score_quality
 from blockscope.llm.token_files import TokenFile, encode_file, read_token_files, write_token_files
+from blockscope.llm.token_ids import _KEPT
 from blockscope.llm.vector_search import nearest, whole_numbers
 
 SCHEMA = "doc_id long, text string, vector string"
@@ -95,6 +97,14 @@ def test_packing_covers_every_token_once(spark):
     assert pack_documents(table(spark, []), vocabulary_file("word_bpe_49k.json")).count() == 0
 
 
+def test_packing_tasks_leave_no_remembered_words():
+    texts = [" ".join(f"word{n}x{k}" for k in range(50)) for n in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(texts)], names=["doc_id", "text"])
+    pieces = list(_cut(file_bytes(vocabulary_file("word_bpe_49k.json")), 4096)(iter([batch])))
+    assert [len(piece) for piece in pieces] == [20]
+    assert _KEPT and not any(_KEPT.values())
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(2)
     values = np.round(rng.normal(size=(1500, 8)), 1)
